@@ -349,5 +349,63 @@ def export_ratios(spark: SparkSession, data_dir: str, path: str | None = None) -
     return _export(spark, reports.ratios_extract(b.ratios, b.universe), path or output_dir(spark, "ratios.csv"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
 
+
+
+
+# Continuous and incremental maintenance ----------------------------------
+def stream_price_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the price merge stream over the landed price pulls until caught up; return the current table."""
+    from peerframe.streaming import merges
+    from peerframe.streaming.tables import stream_source
+
+    state_dir = state_dir or fresh_state_dir(spark, "stream_price_merge")
+    merges.start_price_merge(spark, stream_source(data_dir, "prices"), state_dir).awaitTermination()
+    return merges.current_price_table(spark, state_dir)
+
+
+def stream_statement_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the statement merge stream until caught up; return the current statements table."""
+    from peerframe.streaming import merges
+    from peerframe.streaming.tables import stream_source
+
+    state_dir = state_dir or fresh_state_dir(spark, "stream_statement_merge")
+    merges.start_statement_merge(spark, stream_source(data_dir, "statements"), state_dir).awaitTermination()
+    return merges.current_statement_table(spark, state_dir)
+
+
+def stream_fiscal_year_closes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the fiscal-year close stream over the price pulls until caught up; return the closes."""
+    from peerframe.streaming import merges
+    from peerframe.streaming.tables import stream_source
+
+    b = book(spark, data_dir)
+    checkpoint_root(spark)
+    state_dir = state_dir or fresh_state_dir(spark, "stream_fiscal_year_closes")
+    merges.start_close_merge(spark, stream_source(data_dir, "prices"), state_dir, b.span, b.universe).awaitTermination()
+    return merges.current_closes(spark, state_dir, b.cutoffs)
+
+
+def resume_statement_ingestion(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, period: str = "quarter"
+) -> DataFrame:
+    """Ingest statement pulls batch by batch with commits (resuming if `state_dir` holds a run)."""
+    from peerframe.streaming import incremental
+
+    state_dir = state_dir or fresh_state_dir(spark, "resume_statement_ingestion")
+    incremental.ingest_statements_resumably(spark, book(spark, data_dir).statements, state_dir, period)
+    return incremental.resumed_current_statements(spark, state_dir)
+
+
+def incremental_panel_refresh(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, period: str = "year"
+) -> DataFrame:
+    """Replay the feeds' landing history as refreshes (one per period) and return the stored panel."""
+    from peerframe.streaming import incremental
+
+    b = book(spark, data_dir)
+    checkpoint_root(spark)
+    state_dir = state_dir or fresh_state_dir(spark, "incremental_panel_refresh")
+    for upto in incremental.refresh_points(b.statements, b.prices, period):
+        incremental.refresh_panel(spark, b.firms, b.statements, b.prices, state_dir, upto)
+    return incremental.stored_panel(spark, state_dir)

@@ -41,20 +41,20 @@ def price_windows(span: DataFrame, universe: Universe) -> DataFrame:
     )
 
 
-def fiscal_year_closes(prices: DataFrame, cutoffs: DataFrame, span: DataFrame, universe: Universe) -> DataFrame:
-    """Ticker, Year, Close (2 dp, half to even) and close_date of the last current price on or before each cutoff.
+def close_buckets(prices: DataFrame, windows: DataFrame, universe: Universe) -> DataFrame:
+    """Ticker, Year, p: the latest price row (as a struct) of each fiscal-year bucket.
 
-    `prices` may be raw pulls or current prices: the latest trade date of a
-    bucket is resolved by the current-row rule either way. A null latest
-    close stays null rather than falling back to an earlier day.
+    `windows` is `price_windows(...)`. `prices` may be raw pulls, current
+    prices or any slice of them: buckets of different slices combine by
+    taking the maximum `p`, which is how the streaming job folds in batches.
     """
-    windows = universe.bounded(price_windows(span, universe))
+    windows = universe.bounded(windows)
     d = F.col("trade_date")
     in_window = (F.col("ticker") == F.col("__t")) & (d >= F.col("win_start")) & (d < F.col("win_end"))
     y = F.year(d)
     own_cutoff = cutoff_date(y, F.col("fy_valid"), F.col("fy_month"), F.col("fy_day"))
     bucket = F.greatest(F.when(d <= own_cutoff, y).otherwise(y + 1), F.col("first_year"))
-    buckets = (
+    return (
         prices.join(windows, in_window)
         .select(F.col("ticker").alias("Ticker"), bucket.alias("Year"), "last_year",
                 F.struct(d.alias("trade_date"), "pulled_at", "pull_id", "close").alias("p"))
@@ -62,6 +62,16 @@ def fiscal_year_closes(prices: DataFrame, cutoffs: DataFrame, span: DataFrame, u
         .groupBy("Ticker", "Year")
         .agg(F.max("p").alias("p"))
     )
+
+
+def closes_from_buckets(buckets: DataFrame, cutoffs: DataFrame, merge: bool = False) -> DataFrame:
+    """Carry each ticker's latest bucket forward over its cutoff years; years before any price get no row.
+
+    With `merge=True` the buckets may repeat a (Ticker, Year), as a log of
+    per-batch buckets does, and are first reduced by their maximum.
+    """
+    if merge:
+        buckets = buckets.groupBy("Ticker", "Year").agg(F.max("p").alias("p"))
     years = cutoffs.filter(F.col("cutoff").isNotNull()).select("Ticker", "Year")
     upto = Window.partitionBy("Ticker").orderBy("Year").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -75,3 +85,13 @@ def fiscal_year_closes(prices: DataFrame, cutoffs: DataFrame, span: DataFrame, u
             F.col("p.trade_date").alias("close_date"),
         )
     )
+
+
+def fiscal_year_closes(prices: DataFrame, cutoffs: DataFrame, span: DataFrame, universe: Universe) -> DataFrame:
+    """Ticker, Year, Close (2 dp, half to even) and close_date of the last current price on or before each cutoff.
+
+    `prices` may be raw pulls or current prices: the latest trade date of a
+    bucket is resolved by the current-row rule either way. A null latest
+    close stays null rather than falling back to an earlier day.
+    """
+    return closes_from_buckets(close_buckets(prices, price_windows(span, universe), universe), cutoffs)

@@ -36,6 +36,19 @@ def exact_sum(x: Column) -> Column:
     return F.sum(x.try_cast(_SUM_TYPE))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on `keys` treating null keys as equal (a null peer group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"__r_{k}" for k in keys])
+
+
 def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """keys, value, pos: 1-based position of each non-null value within its group, ascending."""
     spark = values.sparkSession
@@ -57,7 +70,7 @@ def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         *keys, value, (F.col("__offset") + local + F.lit(1)).alias("__global")
     )
     starts = numbered.groupBy(*keys).agg(F.min("__global").alias("__start"))
-    return numbered.join(starts, list(keys)).select(
+    return _join_null_safe(numbered, starts, keys, "inner").select(
         *keys, value, (F.col("__global") - F.col("__start") + F.lit(1)).alias("pos")
     )
 
@@ -97,12 +110,11 @@ def order_statistics(
         (F.col("pos") >= 1) & (F.col("pos") <= F.col("n"))
     ).drop("n")
     picked = (
-        _positions(present, keys, value)
-        .join(asks, keys + ["pos"], "left_semi")
+        _join_null_safe(_positions(present, keys, value), asks, keys + ["pos"], "left_semi")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("pos", value))).alias("at"))
     )
-    return stats.join(picked, keys, "left")
+    return _join_null_safe(stats, picked, keys, "left")
 
 
 def middle_positions(n: Column) -> Column:

@@ -26,26 +26,37 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Feeds:
     """The feeds of one data folder and the tables derived from them, built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.frames = dict(frames or {})
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame):
+        """Build from DataFrames already in hand (firms, statements, prices, betas)."""
+        return cls(spark, None, frames)
+
+    def _feed(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        return read_feed(self.spark, self.data_dir, name)
 
     # Raw feeds -----------------------------------------------------------
     @cached_property
     def firms(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "firms")
+        return self._feed("firms")
 
     @cached_property
     def statements(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "statements")
+        return self._feed("statements")
 
     @cached_property
     def prices(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "prices")
+        return self._feed("prices")
 
     @cached_property
     def betas(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "betas")
+        return self._feed("betas")
 
     # Dimension -----------------------------------------------------------
     @cached_property
