@@ -7,9 +7,9 @@ task's memory. Instead, values are range-partitioned on (group, value) by a
 global sort, so a large group is split across many tasks. Each row's global
 position is its row number inside its sorted partition plus the number of
 rows in earlier partitions; its position inside the group follows from the
-group's first global position. The sorted, numbered rows are checkpointed to
-the shared checkpoint folder, so the row numbers are fixed even if tasks are
-re-run after an executor loss.
+group's first global position. The sorted, numbered rows are written once
+as a table in the shared checkpoint folder, so the row numbers are fixed
+even if tasks are re-run after an executor loss.
 
 Only a handful of positions per group are ever needed (the middle pair, the
 ends and their neighbours), so they are fetched by an equi-join on
@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerframe.session import checkpoint_root
+from peerframe.session import materialize
 
 _SUM_TYPE = "decimal(38,8)"
 
@@ -51,15 +51,13 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """keys, value, pos: 1-based position of each non-null value within its group, ascending."""
-    spark = values.sparkSession
-    checkpoint_root(spark)
     ordered = values.orderBy(*keys, value).select(
         *keys,
         value,
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__id"),
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "ordered_values")
     # Row number within its sorted partition: the id is (partition << 33) + row index.
     local = F.col("__id") - F.shiftleft(F.col("__part").cast("long"), 33)
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))

@@ -14,6 +14,7 @@ from peerframe.operators.asof import fiscal_year_closes
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import ratios as ratio_plans
 from peerframe.plans import statements as st
+from peerframe.session import materialize
 from peerframe.sources.feeds import Feeds
 
 
@@ -51,7 +52,15 @@ class PeerBook(Feeds):
 
     @cached_property
     def wide(self) -> DataFrame:
-        return ratio_plans.with_ratios(self.panel)
+        """Panel plus ratios, written once as a table in the shared checkpoint folder.
+
+        Peer, outlier and dashboard jobs read this table several times in one
+        plan (self-joins, scalar subqueries, the order-statistics sort). The
+        table computes the statement and price lineage once, keeps the
+        downstream plans shallow, and survives executor loss. The table has
+        one row per company-year, tiny next to the feeds it summarises.
+        """
+        return materialize(ratio_plans.with_ratios(self.panel), "wide_panel")
 
     @cached_property
     def ratios(self) -> DataFrame:

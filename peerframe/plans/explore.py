@@ -44,35 +44,44 @@ def comparison(wide: DataFrame, universe: Universe, metrics: list[str], year: in
 def ratio_correlation(ratios: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Pearson correlation of each ordered pair of ratios over rows where both are present.
 
-    One aggregate over the table computes, for every unordered pair, the
-    pairwise-complete count and co-moments (`regr_*` skip rows where either
-    side is null); the matrix is then mirrored. `corr` is not used because it
-    raises on a constant column under ANSI mode.
+    Each row emits one (x, y) value pair per unordered pair of metrics, and a
+    grouped aggregate of pairwise-complete count and co-moments (`regr_*`
+    skip rows where either side is null) reduces them; partial aggregation
+    collapses the emitted pairs inside each map task, so only one row per
+    pair and task is shuffled. The matrix is then mirrored. `corr` is not
+    used because it raises on a constant column under ANSI mode.
     """
     metrics = metrics or CORRELATION_RATIOS
     pairs = [(a, b) for i, a in enumerate(metrics) for b in metrics[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}"),
-            F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-        ]
-    moments = ratios.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"{k}{i}") for k in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if a == b:
-            corr = F.when(defined, F.lit(1.0))
-        else:
-            r = sxy / F.sqrt(sxx * syy)
-            corr = F.when(defined, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        for x, y in {(a, b), (b, a)}:
-            rows.append(F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"),
-                                 corr.alias("corr"), n.cast("long").alias("n")))
-    return moments.select(F.inline(F.array(*rows)))
+    emitted = ratios.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                    for a, b in pairs
+                ]
+            )
+        )
+    )
+    moments = emitted.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    ))
+    both = F.array(
+        F.struct(F.col("a").alias("metric_x"), F.col("b").alias("metric_y")),
+        F.struct(F.col("b").alias("metric_x"), F.col("a").alias("metric_y")),
+    )
+    return (
+        moments.select(F.explode(F.array_distinct(both)).alias("p"), corr.alias("corr"), F.col("n").cast("long").alias("n"))
+        .select("p.metric_x", "p.metric_y", "corr", "n")
+    )
 
 
 def yearly_zscores(wide: DataFrame, columns: list[str] | None = None, tolerance: float = 1e-6) -> DataFrame:

@@ -27,9 +27,19 @@ from peerframe.schemas import (
     WIDE_COLUMNS,
 )
 
-_BY_YEAR = Window.partitionBy("Ticker").orderBy("Year")
-_UP_TO_ROW = _BY_YEAR.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_WHOLE_TICKER = Window.partitionBy("Ticker")
+
+
+def _by_year():
+    return Window.partitionBy("Ticker").orderBy("Year")
+
+
+def _up_to_row():
+    return _by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole_ticker():
+    return Window.partitionBy("Ticker")
+
 
 GROWTH_SOURCES = {
     "Revenue_Growth": "Revenue",
@@ -48,12 +58,12 @@ INCREMENTAL_SOURCES = {
 
 def carried(x: str) -> Column:
     """The ticker's last non-null value of x up to and including this row."""
-    return F.last(F.col(x), ignorenulls=True).over(_UP_TO_ROW)
+    return F.last(F.col(x), ignorenulls=True).over(_up_to_row())
 
 
 def previous(x: Column) -> Column:
     """Value on the ticker's previous panel row."""
-    return F.lag(x).over(_BY_YEAR)
+    return F.lag(x).over(_by_year())
 
 
 def incremental_expressions() -> dict[str, Column]:
@@ -112,8 +122,8 @@ def with_ratios(panel: DataFrame, fill_gaps: bool = True) -> DataFrame:
         {**growth, "__raw_ni": raw_ni, "__inf_ni": F.coalesce(infinite, F.lit(False))}
     )
     volatility = F.when(
-        ~F.max("__inf_ni").over(_WHOLE_TICKER),
-        round_half_even(F.stddev_samp("__raw_ni").over(_WHOLE_TICKER), 4),
+        ~F.max("__inf_ni").over(_whole_ticker()),
+        round_half_even(F.stddev_samp("__raw_ni").over(_whole_ticker()), 4),
     )
     out = staged.withColumns(
         {**level_ratio_expressions(), **incremental_expressions(), "Earnings_Volatility": volatility}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Largest number of rows a dimension may have for the jobs to broadcast it.
 BROADCAST_ROWS_CONF = "peerframe.broadcast.maxRows"
@@ -39,3 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_state_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a stateful job, under the shared checkpoint root."""
     return posixpath.join(checkpoint_root(spark), "peerframe-state", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write df once as a Parquet table under the shared checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan only once (an
+    eager RDD checkpoint runs it twice unless cached), and the read-back
+    keeps column pruning and filter push-down.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "peerframe-tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

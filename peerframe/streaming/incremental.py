@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from peerframe.plans.context import PeerBook
 from peerframe.schemas import FINANCIAL_COLUMNS, STATEMENTS
 from peerframe.sources.statements import CURRENT_COLUMNS, STATEMENT_KEY, latest_per_key, validated
+from peerframe.session import materialize
 from peerframe.streaming.merges import QUARANTINE_LOG, STATEMENT_LOG
 from peerframe.streaming.tables import read_log, write_batch
 
@@ -147,7 +148,8 @@ def refresh_panel(
 
     touched = (
         since(statements).select("ticker").unionByName(since(prices).select("ticker")).distinct()
-    ).checkpoint(eager=True)
+    )
+    touched = materialize(touched, "touched_tickers")
 
     def so_far(df: DataFrame) -> DataFrame:
         return df.filter(F.col("pulled_at") <= upto_lit).join(touched, "ticker", "left_semi")

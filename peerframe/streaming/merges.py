@@ -21,6 +21,7 @@ from peerframe.operators.asof import close_buckets, closes_from_buckets, price_w
 from peerframe.operators.dimension import Universe
 from peerframe.schemas import PRICES, STATEMENTS
 from peerframe.sources.statements import CURRENT_COLUMNS, STATEMENT_KEY, latest_per_key, validated
+from peerframe.session import materialize
 from peerframe.streaming.tables import read_log, write_batch
 
 PRICE_LOG = StructType(
@@ -155,10 +156,10 @@ def start_close_merge(
     """Start the stream that folds price pulls into per-(ticker, fiscal year) latest-price buckets.
 
     The per-ticker price windows come from the fixed statements; they are
-    checkpointed once so each micro-batch joins a stored table instead of
+    written once as a table so each micro-batch joins a stored table instead of
     recomputing the statement aggregation.
     """
-    windows = price_windows(span, universe).checkpoint(eager=True)
+    windows = materialize(price_windows(span, universe), "price_windows")
     log = posixpath.join(state_dir, "buckets_log")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
