@@ -1,7 +1,8 @@
-"""Independent DuckDB SQL for the core jobs, used by the tests to check the Spark results.
+"""Independent DuckDB SQL for the jobs, used by the tests to check the Spark results.
 
 Each constant is a complete query over views named firms, statements,
-prices and betas. The SQL restates each rule directly (row_number over a
+prices and betas. Means of peer values sum exact decimals and divide as
+doubles, as the jobs do, so rounding ties do not depend on summation order. The SQL restates each rule directly (row_number over a
 full sort, correlated windows, built-in median), not the distributed
 algorithms of the Spark jobs, so agreement is a real check.
 """
@@ -344,7 +345,8 @@ LATERAL (
 """
 
 PEER_GROUP_BENCHMARKS = _with(*_RATIO_BASE) + """
-SELECT u.peer_group, r.Year, m.metric, count(m.value) AS n, median(m.value) AS median, avg(m.value) AS mean,
+SELECT u.peer_group, r.Year, m.metric, count(m.value) AS n, median(m.value) AS median,
+  CAST(sum(CAST(m.value AS DECIMAL(38, 8))) AS DOUBLE) / count(m.value) AS mean,
   max(m.value) AS high, min(m.value) AS low
 FROM ratios r JOIN univ u USING (Ticker),
   LATERAL (UNPIVOT (SELECT r.* EXCLUDE (Ticker, Year)) ON COLUMNS(*) INTO NAME metric VALUE value) m
@@ -393,3 +395,377 @@ BY_QUERY = {
     "peer_group_benchmarks": PEER_GROUP_BENCHMARKS,
     "ratio_correlation": RATIO_CORRELATION,
 }
+
+# Downstream of the panel ---------------------------------------------------
+_WIDE = """
+wide AS (
+  SELECT p.*, r.* EXCLUDE (Ticker, Year) FROM panel p JOIN ratios r USING (Ticker, Year)),
+top AS (SELECT max(Year) AS Y FROM panel),
+named AS (SELECT Ticker, Company, coalesce(Company, Ticker) AS Label, Business_Model, peer_group FROM univ)
+"""
+
+_WIDE_BASE = (_CURRENT, _ALIGN, _PANEL, _RATIOS, _WIDE)
+
+_NUMERIC = [
+    "Revenue", "NetIncome", "EBIT", "EBITDA", "Interest", "Tax", "OCF", "Capex", "FCF", "Depreciation",
+    "TotalAssets", "Equity", "TotalDebt", "Cash", "EPS", "Shares", "Close", "MarketCap", "NetDebt", "EV",
+    "Revenue_Growth", "NetIncome_Growth", "EBITDA_Growth", "EBIT_Growth", "FCF_Growth", "Net_Margin",
+    "Operating_Margin", "EBITDA_Margin", "FCF_Margin", "ROE", "ROA", "Incremental_Operating_Margin",
+    "Incremental_EBITDA_Margin", "Incremental_Net_Margin", "Incremental_FCF_Margin", "FCF_Conversion",
+    "OCF_to_NetIncome", "FCF_to_EBITDA", "Debt_to_Equity", "DebtToEBITDA", "InterestCoverage", "NetDebtToEBITDA",
+    "PE", "EV_EBITDA", "EV_Revenue", "FCF_Yield", "Earnings_Volatility",
+]
+_PANEL_COLS = _NUMERIC[:16] + ["Ticker", "Year"] + _NUMERIC[16:20]
+_RATIO_COLS = _NUMERIC[20:]
+
+
+def _cols(names: list[str], prefix: str = "") -> str:
+    return ", ".join(f"{prefix}{c}" for c in names)
+
+
+def _r(expr: str, digits: int) -> str:
+    return f"(round_even(({expr}) * {10 ** digits}, 0) / {10 ** digits} + 0.0)"
+
+
+PANEL_WITH_RATIOS = _with(*_WIDE_BASE) + f"SELECT {_cols(_PANEL_COLS + _RATIO_COLS)} FROM wide"
+
+YEAR_SNAPSHOT = _with(*_WIDE_BASE) + f"SELECT {_cols(_PANEL_COLS + _RATIO_COLS)} FROM wide WHERE Year = (SELECT Y FROM top)"
+
+_FAMILIES = {
+    "growth_rates": ["Revenue_Growth", "NetIncome_Growth", "EBITDA_Growth", "EBIT_Growth", "FCF_Growth"],
+    "incremental_margins": ["Incremental_Operating_Margin", "Incremental_EBITDA_Margin", "Incremental_Net_Margin",
+                            "Incremental_FCF_Margin"],
+    "earnings_volatility": ["Earnings_Volatility"],
+    "margin_ratios": ["Net_Margin", "Operating_Margin", "EBITDA_Margin", "FCF_Margin"],
+    "return_ratios": ["ROE", "ROA"],
+    "cash_quality_ratios": ["FCF_Conversion", "OCF_to_NetIncome", "FCF_to_EBITDA"],
+    "leverage_ratios": ["Debt_to_Equity", "DebtToEBITDA", "InterestCoverage", "NetDebtToEBITDA"],
+    "valuation_multiples": ["PE", "EV_EBITDA", "EV_Revenue", "FCF_Yield"],
+}
+RATIO_FAMILIES = {
+    name: _with(*_RATIO_BASE) + f"SELECT Ticker, Year, {_cols(cols)} FROM ratios" for name, cols in _FAMILIES.items()
+}
+
+METRIC_TRENDS = _with(*_WIDE_BASE) + f"""
+SELECT metric, Ticker, coalesce(n.Company, Ticker) AS Company, Year, value
+FROM (SELECT * FROM (SELECT Ticker, Year, {_cols(_NUMERIC)} FROM wide)
+      UNPIVOT INCLUDE NULLS (value FOR metric IN ({_cols(_NUMERIC)}))) u
+LEFT JOIN named n USING (Ticker)
+"""
+
+_ANALYSES = {
+    "growth_analysis": ["Revenue_Growth", "NetIncome_Growth", "EBITDA_Growth", "FCF_Growth"],
+    "margin_analysis": ["Net_Margin", "Operating_Margin", "EBITDA_Margin", "FCF_Margin"],
+    "cashflow_analysis": ["FCF_Conversion", "OCF_to_NetIncome", "FCF_to_EBITDA"],
+    "leverage_analysis": ["NetDebtToEBITDA", "InterestCoverage", "Debt_to_Equity"],
+    "valuation_analysis": ["PE", "EV_EBITDA", "EV_Revenue", "FCF_Yield"],
+}
+ANALYSES = {
+    name: _with(*_WIDE_BASE)
+    + f"SELECT r.Ticker, coalesce(n.Company, r.Ticker) AS Company, {_cols(cols, 'r.')} FROM ratios r "
+    "LEFT JOIN named n USING (Ticker) WHERE r.Year = (SELECT max(Year) FROM ratios)"
+    for name, cols in _ANALYSES.items()
+}
+
+_Z = """
+zs AS (
+  SELECT Ticker, Year, {z} FROM wide)
+""".format(
+    z=", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_samp({c}) OVER y > 0.000001 "
+        f"THEN ({c} - avg({c}) OVER y) / stddev_samp({c}) OVER y ELSE 0.0 END AS z_{c}"
+        for c in _NUMERIC
+    )
+).replace("FROM wide)", "FROM wide WINDOW y AS (PARTITION BY Year))")
+
+YEARLY_ZSCORES = _with(*_WIDE_BASE, _Z) + "SELECT * FROM zs"
+
+_SCORES = """
+scores AS (
+  SELECT w.*, coalesce(greatest({a}) > 2.5, false) AS outlier_flag,
+         round_even(greatest({a}) * 100, 0) / 100 AS outlier_score
+  FROM wide w JOIN zs z USING (Ticker, Year))
+""".format(a=", ".join(f"abs(z.z_{c})" for c in _NUMERIC))
+
+OUTLIER_SCORES = _with(*_WIDE_BASE, _Z, _SCORES) + (
+    f"SELECT {_cols(_PANEL_COLS + _RATIO_COLS)}, outlier_flag, outlier_score FROM scores"
+)
+
+FLAGGED_OUTLIERS = _with(*_WIDE_BASE, _Z, _SCORES) + (
+    f"SELECT Ticker, Year, outlier_score, {_cols(_NUMERIC)} FROM scores WHERE outlier_flag"
+)
+
+_COMP = f"""
+opcomp AS (
+  SELECT w.Ticker, n.Company,
+    {_r('w.Revenue / 1000', 2)} AS Revenue_B, {_r('w.EBITDA / 1000', 2)} AS EBITDA_B,
+    {_r('w.NetIncome / 1000', 2)} AS NetIncome_B, {_r('w.FCF / 1000', 2)} AS FCF_B,
+    w.Revenue_Growth, w.NetIncome_Growth, w.EBITDA_Margin, w.Net_Margin, w.FCF_Margin, w.ROE, w.ROA,
+    w.FCF_Conversion, w.NetDebtToEBITDA, w.InterestCoverage
+  FROM wide w LEFT JOIN named n USING (Ticker) WHERE w.Year = (SELECT Y FROM top)),
+valcomp AS (
+  SELECT w.Ticker, n.Company,
+    {_r('w.MarketCap / 1e9', 2)} AS MarketCap_B, {_r('w.EV / 1e9', 2)} AS EV_B,
+    {_r('w.EV_EBITDA', 2)} AS EV_EBITDA, {_r('w.EV_Revenue', 2)} AS EV_Revenue, {_r('w.PE', 2)} AS PE, w.FCF_Yield
+  FROM wide w LEFT JOIN named n USING (Ticker) WHERE w.Year = (SELECT Y FROM top)),
+comp AS (
+  SELECT o.*, v.* EXCLUDE (Ticker, Company), n.peer_group FROM opcomp o JOIN valcomp v USING (Ticker)
+  LEFT JOIN named n USING (Ticker)),
+complong AS (
+  SELECT * FROM (SELECT * EXCLUDE (Company) FROM comp)
+  UNPIVOT INCLUDE NULLS (value FOR metric IN (
+     Revenue_B, EBITDA_B, NetIncome_B, FCF_B, Revenue_Growth, NetIncome_Growth, EBITDA_Margin, Net_Margin,
+     FCF_Margin, ROE, ROA, FCF_Conversion, NetDebtToEBITDA, InterestCoverage, MarketCap_B, EV_B, EV_EBITDA,
+     EV_Revenue, PE, FCF_Yield))),
+loo AS (
+  SELECT s.Ticker, s.metric, count(p.value) AS n,
+    {_r('median(p.value)', 2)} AS median,
+    {_r('CAST(sum(CAST(p.value AS DECIMAL(38, 8))) AS DOUBLE) / count(p.value)', 2)} AS mean,
+    {_r('max(p.value)', 2)} AS high, {_r('min(p.value)', 2)} AS low
+  FROM complong s LEFT JOIN complong p
+    ON p.metric = s.metric AND p.peer_group IS NOT DISTINCT FROM s.peer_group AND p.Ticker <> s.Ticker
+  GROUP BY s.Ticker, s.metric)
+"""
+
+OPERATING_COMPARISON = _with(*_WIDE_BASE, _COMP) + "SELECT * FROM opcomp"
+VALUATION_COMPARISON = _with(*_WIDE_BASE, _COMP) + "SELECT * FROM valcomp"
+PEER_STATISTICS_ALL = _with(*_WIDE_BASE, _COMP) + "SELECT * FROM loo"
+PEER_STATISTICS = _with(*_WIDE_BASE, _COMP) + (
+    "SELECT metric, n, median, mean, high, low FROM loo WHERE Ticker = 'VQXN'"
+)
+
+_MULT = """
+mlong AS (
+  SELECT w.Ticker, w.Year, n.peer_group, m.multiple, m.value
+  FROM wide w LEFT JOIN named n USING (Ticker),
+  LATERAL (SELECT unnest(['EV_EBITDA', 'EV_Revenue', 'PE']) AS multiple,
+                  unnest([w.EV_EBITDA, w.EV_Revenue, w.PE]) AS value) m),
+mloo AS (
+  SELECT s.Ticker, s.Year, s.multiple, count(p.value) AS n, median(p.value) AS peer_median,
+         CAST(sum(CAST(p.value AS DECIMAL(38, 8))) AS DOUBLE) / count(p.value) AS peer_mean
+  FROM mlong s LEFT JOIN mlong p
+    ON p.multiple = s.multiple AND p.Year = s.Year AND p.peer_group IS NOT DISTINCT FROM s.peer_group
+       AND p.Ticker <> s.Ticker
+  GROUP BY s.Ticker, s.Year, s.multiple),
+implied AS (
+  SELECT m.Ticker, m.Year,
+    CASE m.multiple WHEN 'EV_EBITDA' THEN 'EV/EBITDA' WHEN 'EV_Revenue' THEN 'EV/Revenue' ELSE 'P/E' END AS Multiple,
+    m.peer_median AS Peer_Median, m.peer_mean AS Peer_Mean,
+    CASE m.multiple
+      WHEN 'EV_EBITDA' THEN (w.EBITDA * 1e6 * m.peer_median - w.NetDebt * 1e6) / nullif(w.Shares, 0)
+      WHEN 'EV_Revenue' THEN (w.Revenue * 1e6 * m.peer_median - w.NetDebt * 1e6) / nullif(w.Shares, 0)
+      ELSE w.NetIncome * 1e6 * m.peer_median / nullif(w.Shares, 0) END AS Implied_Price,
+    w.Close AS Current_Price
+  FROM mloo m JOIN wide w USING (Ticker, Year))
+"""
+
+PEER_MULTIPLES = _with(*_WIDE_BASE, _MULT) + (
+    "SELECT multiple, n, peer_median, peer_mean FROM mloo WHERE Ticker = 'VQXN' AND Year = (SELECT Y FROM top)"
+)
+IMPLIED_VALUATION = _with(*_WIDE_BASE, _MULT) + (
+    "SELECT Multiple, Peer_Median, Peer_Mean, Implied_Price, Current_Price, "
+    "Implied_Price / nullif(Current_Price, 0) - 1 AS Upside FROM implied "
+    "WHERE Ticker = 'VQXN' AND Year = (SELECT Y FROM top)"
+)
+IMPLIED_VALUATION_ALL = _with(*_WIDE_BASE, _MULT) + (
+    "SELECT Ticker, Multiple, Peer_Median, Peer_Mean, Implied_Price, Current_Price, "
+    "Implied_Price / nullif(Current_Price, 0) - 1 AS Upside FROM implied WHERE Year = (SELECT Y FROM top)"
+)
+IMPLIED_VALUATION_HISTORY = _with(*_WIDE_BASE, _MULT) + (
+    "SELECT Ticker, Year, Multiple, Peer_Median, Peer_Mean, Implied_Price, Current_Price, "
+    "Implied_Price / nullif(Current_Price, 0) - 1 AS Upside FROM implied"
+)
+
+_FMT = """
+fmt AS (
+  SELECT c.Ticker,
+    printf('%.2f', Revenue_B) AS Revenue_B, printf('%.2f', EBITDA_B) AS EBITDA_B,
+    printf('%.2f', NetIncome_B) AS NetIncome_B, printf('%.2f', FCF_B) AS FCF_B,
+    printf('%.1f%%', Revenue_Growth * 100) AS Revenue_Growth, printf('%.1f%%', NetIncome_Growth * 100) AS NetIncome_Growth,
+    printf('%.1f%%', EBITDA_Margin * 100) AS EBITDA_Margin, printf('%.1f%%', Net_Margin * 100) AS Net_Margin,
+    printf('%.1f%%', FCF_Margin * 100) AS FCF_Margin, printf('%.1f%%', ROE * 100) AS ROE,
+    printf('%.1f%%', ROA * 100) AS ROA, printf('%.2fx', FCF_Conversion) AS FCF_Conversion,
+    printf('%.2fx', NetDebtToEBITDA) AS NetDebtToEBITDA, printf('%.1fx', InterestCoverage) AS InterestCoverage,
+    printf('%.2f', MarketCap_B) AS MarketCap_B, printf('%.2f', EV_B) AS EV_B, printf('%.2f', EV_EBITDA) AS EV_EBITDA,
+    printf('%.2f', EV_Revenue) AS EV_Revenue, printf('%.2f', PE) AS PE, printf('%.1f%%', FCF_Yield * 100) AS FCF_Yield
+  FROM comp c)
+"""
+
+FORMAT_METRICS = _with(*_WIDE_BASE, _COMP, _FMT) + "SELECT * FROM fmt"
+
+_PCOLS = ["Revenue_B", "EBITDA_B", "NetIncome_B", "FCF_B", "Revenue_Growth", "NetIncome_Growth", "EBITDA_Margin",
+          "Net_Margin", "FCF_Margin", "ROE", "ROA", "FCF_Conversion", "NetDebtToEBITDA", "InterestCoverage",
+          "MarketCap_B", "EV_B", "EV_EBITDA", "EV_Revenue", "PE", "FCF_Yield"]
+
+
+def _parse(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    body = f"left({t}, length({t}) - 1)"
+
+    def num(s: str) -> str:
+        trimmed = f"regexp_replace({s}, '^\\s+|\\s+$', '', 'g')"
+        return f"CASE WHEN regexp_full_match({trimmed}, '{_NUM}') THEN CAST({trimmed} AS DOUBLE) END"
+
+    return (f"CASE WHEN {t} LIKE '%\\%' ESCAPE '\\' THEN ({num(body)}) / 100 "
+            f"WHEN {t} LIKE '%x' THEN {num(body)} ELSE {num(t)} END")
+
+
+PARSE_METRICS = _with(*_WIDE_BASE, _COMP, _FMT) + (
+    "SELECT Ticker, " + ", ".join(f"{_parse(c)} AS {c}" for c in _PCOLS) + " FROM fmt"
+)
+
+_RISK = """
+gv AS (SELECT Ticker, stddev_samp(NetIncome_Growth) AS g FROM ratios GROUP BY Ticker),
+beta AS (
+  SELECT u.Ticker,
+    CASE WHEN b.beta IS NULL OR isnan(b.beta) OR b.beta = 0 THEN 1.0 ELSE b.beta END AS Beta
+  FROM univ u LEFT JOIN (
+    SELECT ticker, beta, row_number() OVER (PARTITION BY ticker ORDER BY pulled_at DESC, pull_id DESC) AS rn
+    FROM betas) b ON b.ticker = u.Ticker AND b.rn = 1),
+comps AS (
+  SELECT r.Ticker, r.Year,
+    CASE WHEN r.NetDebtToEBITDA IS NOT NULL THEN round_even(least(greatest(r.NetDebtToEBITDA / 3 * 100, 0), 100) * 1000, 0) / 1000 END AS Leverage,
+    CASE WHEN g.g IS NOT NULL THEN round_even(least(greatest(g.g / 0.4 * 100, 0), 100) * 1000, 0) / 1000 END AS Volatility,
+    CASE WHEN b.Beta IS NOT NULL THEN round_even(least(greatest((b.Beta - 0.5) / 1.5 * 100, 0), 100) * 1000, 0) / 1000 END AS Market_Risk,
+    CASE WHEN r.FCF_Conversion IS NOT NULL THEN round_even(least(greatest((1.5 - r.FCF_Conversion) / 1.5 * 100, 0), 100) * 1000, 0) / 1000 END AS FCF_Quality
+  FROM ratios r LEFT JOIN gv g USING (Ticker) LEFT JOIN beta b USING (Ticker)),
+card AS (
+  SELECT c.*, n.Company,
+    round_even((coalesce(Leverage, 0) + coalesce(Volatility, 0) + coalesce(Market_Risk, 0) + coalesce(FCF_Quality, 0))
+      / nullif((Leverage IS NOT NULL)::INT + (Volatility IS NOT NULL)::INT + (Market_Risk IS NOT NULL)::INT
+               + (FCF_Quality IS NOT NULL)::INT, 0) * 10, 0) / 10 AS Risk_Score
+  FROM comps c LEFT JOIN named n USING (Ticker))
+"""
+
+RISK_COMPONENTS = _with(*_WIDE_BASE, _RISK) + (
+    "SELECT Ticker, Leverage, Volatility, Market_Risk, FCF_Quality FROM comps WHERE Year = (SELECT Y FROM top)"
+)
+_RATING = "CASE WHEN Risk_Score < 25 THEN 'Low Risk' WHEN Risk_Score < 50 THEN 'Medium Risk' ELSE 'High Risk' END"
+RISK_SCORECARD = _with(*_WIDE_BASE, _RISK) + (
+    f"SELECT Ticker, Company, Leverage, Volatility, Market_Risk, FCF_Quality, Risk_Score, {_RATING} AS Risk_Rating "
+    "FROM card WHERE Year = (SELECT Y FROM top)"
+)
+RISK_SCORECARD_ALL_YEARS = _with(*_WIDE_BASE, _RISK) + (
+    f"SELECT Ticker, Year, Company, Leverage, Volatility, Market_Risk, FCF_Quality, Risk_Score, {_RATING} AS Risk_Rating "
+    "FROM card"
+)
+
+_EST = """
+rets AS (
+  SELECT ticker, trade_date, close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date), 0) - 1 AS ret
+  FROM cprice),
+win AS (SELECT * FROM rets WHERE trade_date > DATE '2020-12-31' AND trade_date <= DATE '2025-12-31' AND ret IS NOT NULL),
+est AS (
+  SELECT u.Ticker, count(m.ret) AS n_obs,
+    CASE WHEN count(m.ret) >= 60 AND var_pop(m.ret) > 0 THEN covar_pop(s.ret, m.ret) / var_pop(m.ret) END AS beta
+  FROM univ u LEFT JOIN win s ON s.ticker = u.Ticker AND s.ticker <> '^WLDX'
+  LEFT JOIN win m ON m.ticker = '^WLDX' AND m.trade_date = s.trade_date
+  GROUP BY u.Ticker)
+"""
+
+ESTIMATE_BETAS = _with(*_BASE, _EST) + "SELECT * FROM est"
+
+BETA_VENDOR_VS_ESTIMATE = _with(*_WIDE_BASE, _RISK, _EST) + (
+    "SELECT b.Ticker, b.Beta AS vendor_beta, e.beta AS estimated_beta, e.n_obs, b.Beta - e.beta AS difference "
+    "FROM beta b LEFT JOIN est e USING (Ticker)"
+)
+
+FISCAL_YEAR_END_MISMATCH = _with(*_BASE) + """
+SELECT DISTINCT c.ticker AS Ticker, c.period_end, u.fiscal_year_end AS configured, strftime(c.period_end, '%m-%d') AS reported
+FROM ucur c JOIN univ u ON u.Ticker = c.ticker
+WHERE c.statement = 'income' AND strftime(c.period_end, '%m-%d') <> u.fiscal_year_end
+  AND NOT (u.fiscal_year_end = '02-29' AND strftime(c.period_end, '%m-%d') = '02-28' AND day(last_day(c.period_end)) = 28)
+"""
+
+STATEMENT_RESTATEMENTS = _with(*_BASE) + """
+SELECT ticker, statement, period_end, line_item, old_value, value AS new_value, old_pulled_at, pulled_at AS new_pulled_at
+FROM (
+  SELECT *, lag(value) OVER w AS old_value, lag(pulled_at) OVER w AS old_pulled_at
+  FROM (SELECT DISTINCT ticker, statement, period_end, line_item, pulled_at, pull_id, value FROM valid)
+  WINDOW w AS (PARTITION BY ticker, statement, period_end, line_item ORDER BY pulled_at, pull_id, value NULLS FIRST))
+WHERE old_pulled_at IS NOT NULL AND old_value IS DISTINCT FROM value
+"""
+
+
+def _dash(latest: list[str], trend: list[str], source: str) -> str:
+    def long(view: str, metrics: list[str], where: str) -> str:
+        return (
+            f"SELECT '{view}' AS view, t.Ticker, coalesce(n.Company, t.Ticker) AS Company, t.Year, m.metric, m.value "
+            f"FROM {source} t LEFT JOIN named n USING (Ticker), LATERAL (SELECT unnest({metrics!r}) AS metric, "
+            f"unnest([{_cols(metrics, 't.')}]) AS value) m {where}"
+        )
+
+    return _with(*_WIDE_BASE) + long("latest", latest, "WHERE t.Year = (SELECT Y FROM top)") + " UNION ALL " + long(
+        "trend", trend, ""
+    )
+
+
+DASHBOARDS = {
+    "dashboard_overview": _dash(["Revenue", "NetIncome", "MarketCap"], ["Revenue", "EBITDA", "FCF"], "wide"),
+    "dashboard_margins": _dash(*[["Net_Margin", "Operating_Margin", "EBITDA_Margin", "FCF_Margin"]] * 2, "ratios"),
+    "dashboard_valuation_risk": _dash(*[["PE", "EV_EBITDA", "EV_Revenue", "Earnings_Volatility"]] * 2, "ratios"),
+    "dashboard_growth": _dash(*[["Revenue_Growth", "EBITDA_Growth", "NetIncome_Growth", "FCF_Growth"]] * 2, "ratios"),
+}
+
+DASHBOARD_RETURNS = _with(*_WIDE_BASE) + (
+    "SELECT r.Ticker, coalesce(n.Company, r.Ticker) AS Company, r.Year, r.ROE, r.ROA, r.ROE - r.ROA AS ROE_minus_ROA "
+    "FROM ratios r LEFT JOIN named n USING (Ticker)"
+)
+
+_CC = ["FCF_Conversion", "FCF_Yield", "NetDebtToEBITDA", "InterestCoverage", "Debt_to_Equity"]
+DASHBOARD_CASH_CAPITAL = _with(*_WIDE_BASE) + (
+    f"SELECT r.Ticker, coalesce(n.Company, r.Ticker) AS Company, r.Year, m.metric, m.value "
+    f"FROM ratios r LEFT JOIN named n USING (Ticker), LATERAL (SELECT unnest({_CC!r}) AS metric, "
+    f"unnest([{_cols(_CC, 'r.')}]) AS value) m"
+)
+
+EXPORT_FINANCIALS = _with(*_WIDE_BASE) + (
+    "SELECT " + ", ".join(
+        f"p.{c} * 1e6 AS {c}" if c in _NUMERIC[:14] + ["NetDebt"] else f"p.{c}" for c in _PANEL_COLS
+    ) + ", n.Company, n.Business_Model FROM panel p LEFT JOIN named n USING (Ticker)"
+)
+
+EXPORT_RATIOS = _with(*_WIDE_BASE) + (
+    f"SELECT r.Ticker, r.Year, {_cols(_RATIO_COLS, 'r.')}, n.Company, n.Business_Model "
+    "FROM ratios r LEFT JOIN named n USING (Ticker)"
+)
+
+BY_QUERY.update(
+    {
+        "panel_with_ratios": PANEL_WITH_RATIOS,
+        "year_snapshot": YEAR_SNAPSHOT,
+        **RATIO_FAMILIES,
+        "metric_trends": METRIC_TRENDS,
+        **ANALYSES,
+        "yearly_zscores": YEARLY_ZSCORES,
+        "outlier_scores": OUTLIER_SCORES,
+        "flagged_outliers": FLAGGED_OUTLIERS,
+        "operating_comparison": OPERATING_COMPARISON,
+        "valuation_comparison": VALUATION_COMPARISON,
+        "peer_statistics": PEER_STATISTICS,
+        "peer_statistics_all": PEER_STATISTICS_ALL,
+        "peer_multiples": PEER_MULTIPLES,
+        "implied_valuation": IMPLIED_VALUATION,
+        "implied_valuation_all": IMPLIED_VALUATION_ALL,
+        "implied_valuation_history": IMPLIED_VALUATION_HISTORY,
+        "format_metrics": FORMAT_METRICS,
+        "parse_metrics": PARSE_METRICS,
+        "risk_components": RISK_COMPONENTS,
+        "risk_scorecard": RISK_SCORECARD,
+        "risk_scorecard_all_years": RISK_SCORECARD_ALL_YEARS,
+        "estimate_betas": ESTIMATE_BETAS,
+        "beta_vendor_vs_estimate": BETA_VENDOR_VS_ESTIMATE,
+        "fiscal_year_end_mismatch": FISCAL_YEAR_END_MISMATCH,
+        "statement_restatements": STATEMENT_RESTATEMENTS,
+        **DASHBOARDS,
+        "dashboard_returns": DASHBOARD_RETURNS,
+        "dashboard_cash_capital": DASHBOARD_CASH_CAPITAL,
+        "export_financials": EXPORT_FINANCIALS,
+        "export_ratios": EXPORT_RATIOS,
+        "stream_price_merge": INGEST_PRICE_PULLS,
+        "stream_statement_merge": INGEST_STATEMENT_PULLS,
+        "stream_fiscal_year_closes": FISCAL_YEAR_CLOSES,
+        "resume_statement_ingestion": INGEST_STATEMENT_PULLS,
+        "incremental_panel_refresh": FINANCIAL_PANEL,
+    }
+)

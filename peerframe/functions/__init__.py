@@ -14,6 +14,7 @@ from peerframe.functions.text import (
     format_percent,
     is_number,
     parse_metric,
+    parse_trimmed_metric,
     parse_number,
     strip_space,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "format_percent",
     "is_number",
     "parse_metric",
+    "parse_trimmed_metric",
     "parse_number",
     "ratio",
     "risk_rating",

@@ -26,17 +26,23 @@ def parse_number(s: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_metric(s: Column) -> Column:
-    """Parse a display cell: 'p%' gives p / 100, 'mx' gives m, a plain number itself; junk gives null."""
-    t = strip_space(s)
-    without_last = F.regexp_replace(t, r"(?s).$", "")
+def parse_trimmed_metric(t: Column) -> Column:
+    """`parse_metric` for a cell already stripped of surrounding white space."""
+    body = strip_space(F.regexp_replace(t, r"(?s).$", ""))
+    number = F.when(body.rlike(NUMBER_PATTERN), body.try_cast("double"))
+    whole = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return (
-        F.when(t.endswith("%"), parse_number(without_last) / F.lit(100.0))
-        .when(t.endswith("x"), parse_number(without_last))
-        .otherwise(parse_number(t))
+        F.when(t.endswith("%"), number / F.lit(100.0))
+        .when(t.endswith("x"), number)
+        .otherwise(whole)
     )
 
 
+def parse_metric(s: Column) -> Column:
+    """Parse a display cell: 'p%' gives p / 100, 'mx' gives m, a plain number itself; junk gives null."""
+    return parse_trimmed_metric(strip_space(s))
+
+
 def format_fixed(x: Column, digits: int) -> Column:
     """Fixed-point text with `digits` decimals, ties to even on the exact double, no separators.
 

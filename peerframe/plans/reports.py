@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerframe.functions.text import format_fixed, format_multiple, format_percent, parse_metric
+from peerframe.functions.text import (
+    format_fixed,
+    format_multiple,
+    format_percent,
+    parse_trimmed_metric,
+    strip_space,
+)
 from peerframe.operators.dimension import Universe
 from peerframe.plans.explore import display_name
 from peerframe.plans.panel import year_filter
@@ -37,10 +43,14 @@ def format_metrics(comparison: DataFrame) -> DataFrame:
 
 
 def parse_metrics(display: DataFrame) -> DataFrame:
-    """Display strings back to numbers: 'p%' -> p/100, 'mx' -> m, junk -> null."""
-    return display.select(
-        "Ticker", *[parse_metric(F.col(c)).alias(c) for c in display.columns if c != "Ticker"]
-    )
+    """Display strings back to numbers: 'p%' -> p/100, 'mx' -> m, junk -> null.
+
+    Cells are trimmed in one projection and parsed in the next, which keeps
+    each generated expression small enough for whole-stage code generation.
+    """
+    cols = [c for c in display.columns if c != "Ticker"]
+    trimmed = display.select("Ticker", *[strip_space(F.col(c)).alias(c) for c in cols])
+    return trimmed.select("Ticker", *[parse_trimmed_metric(F.col(c)).alias(c) for c in cols])
 
 
 DASHBOARD_METRICS = {
