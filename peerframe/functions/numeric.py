@@ -16,8 +16,12 @@ def safe_divide(a: Column, b: Column) -> Column:
 
 
 def finite_or_null(x: Column) -> Column:
-    """x unless it is NaN or +/- infinity, in which case null."""
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    """x unless it is NaN or +/- infinity, in which case null.
+
+    Spark orders NaN above every number, so one comparison rejects NaN and
+    both infinities.
+    """
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def round_half_even(x: Column, digits: int) -> Column:
@@ -26,11 +30,11 @@ def round_half_even(x: Column, digits: int) -> Column:
     Scales, rounds to the nearest integer with ties to even and scales back.
     Spark's `round` rounds ties away from zero and `bround` rounds the decimal
     expansion, and both disagree with NumPy on values such as 0.50145.
-    A result of -0.0 is returned as 0.0.
+    A result of -0.0 is returned as 0.0 (adding +0.0 turns -0.0 into 0.0
+    and leaves every other value unchanged).
     """
     factor = float(10**digits)
-    r = F.rint(x * F.lit(factor)) / F.lit(factor)
-    return F.when(r == 0.0, F.lit(0.0)).otherwise(r)
+    return F.rint(x * F.lit(factor)) / F.lit(factor) + F.lit(0.0)
 
 
 def ratio(a: Column, b: Column, digits: int = 4) -> Column:

@@ -77,7 +77,9 @@ def orphan_feed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Statements to panel -----------------------------------------------------
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return st.load_status(b.universe_statements, b.current_prices, b.universe)
+    return st.statement_load_status(b.universe_statements, b.universe, b.ticker_facts).unionByName(
+        st.price_load_status(b.current_prices, b.universe)
+    )
 
 
 def statement_year_span(spark: SparkSession, data_dir: str) -> DataFrame:

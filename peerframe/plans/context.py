@@ -21,17 +21,25 @@ from peerframe.sources.feeds import Feeds
 class PeerBook(Feeds):
     """Feeds plus the statement, price and panel tables derived from them."""
 
+    @cached_property
+    def period_facts(self) -> DataFrame:
+        return st.period_facts(self.universe_statements)
+
+    @cached_property
+    def ticker_facts(self) -> DataFrame:
+        return st.ticker_facts(self.period_facts)
+
     @cached_property
     def span(self) -> DataFrame:
-        return st.statement_year_span(self.universe_statements)
+        return st.statement_year_span(self.universe_statements, self.ticker_facts)
 
     @cached_property
     def loaded(self) -> DataFrame:
-        return st.loaded_tickers(self.universe_statements, self.universe)
+        return st.loaded_tickers(self.universe_statements, self.universe, self.ticker_facts)
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return st.align_statements(self.universe_statements)
+        return st.align_statements(self.universe_statements, self.period_facts)
 
     @cached_property
     def measures(self) -> DataFrame:

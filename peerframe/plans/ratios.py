@@ -103,32 +103,52 @@ def level_ratio_expressions() -> dict[str, Column]:
 def with_ratios(panel: DataFrame, fill_gaps: bool = True) -> DataFrame:
     """The panel's 22 columns followed by the 27 ratios (the wide company-year table).
 
+    Carried values and previous-row values are computed once as columns, so
+    every ratio is a plain expression over columns of the same row.
+
     Earnings volatility uses unrounded net income growth. Carried net income
     going from 0 to non-zero is an infinite growth, which makes the
     company's volatility null; `try_divide` returns null there, so the case
     is flagged explicitly. 0 over 0 (NaN) is skipped, as a null is.
     """
-    carried_cols = {f"__f_{src}": carried(src) for src in GROWTH_SOURCES.values()} if fill_gaps else {}
-    staged = panel.withColumns(carried_cols) if carried_cols else panel
-    growth = {}
-    for name, src in GROWTH_SOURCES.items():
-        f = F.col(f"__f_{src}") if fill_gaps else F.col(src)
-        growth[name] = round_half_even(finite_or_null(safe_divide(f, previous(f)) - F.lit(1.0)), 4)
-    f_ni = F.col("__f_NetIncome") if fill_gaps else F.col("NetIncome")
-    prev_ni = previous(f_ni)
-    raw_ni = safe_divide(f_ni, prev_ni) - F.lit(1.0)
-    infinite = ((prev_ni == 0.0) & (f_ni != 0.0)) | (F.abs(raw_ni) == F.lit(float("inf")))
-    staged = staged.withColumns(
-        {**growth, "__raw_ni": raw_ni, "__inf_ni": F.coalesce(infinite, F.lit(False))}
+    sources = list(GROWTH_SOURCES.values())
+    lagged_measures = sorted(set(INCREMENTAL_SOURCES.values()) | {"Revenue"})
+    base = panel.select(*FINANCIAL_COLUMNS)
+    if fill_gaps:
+        base = base.select("*", *[carried(src).alias(f"__f_{src}") for src in sources])
+    else:
+        base = base.select("*", *[F.col(src).alias(f"__f_{src}") for src in sources])
+    lags = base.select(
+        "*",
+        *[previous(F.col(f"__f_{src}")).alias(f"__pf_{src}") for src in sources],
+        *[previous(F.col(m)).alias(f"__p_{m}") for m in lagged_measures],
+    )
+    growth = {
+        name: round_half_even(
+            finite_or_null(safe_divide(F.col(f"__f_{src}"), F.col(f"__pf_{src}")) - F.lit(1.0)), 4
+        )
+        for name, src in GROWTH_SOURCES.items()
+    }
+    f_ni, p_ni = F.col("__f_NetIncome"), F.col("__pf_NetIncome")
+    raw_ni = safe_divide(f_ni, p_ni) - F.lit(1.0)
+    infinite = F.coalesce(((p_ni == 0.0) & (f_ni != 0.0)) | (F.abs(raw_ni) == F.lit(float("inf"))), F.lit(False))
+    d_rev = F.col("Revenue") - F.col("__p_Revenue")
+    incremental = {
+        name: ratio(F.col(src) - F.col(f"__p_{src}"), d_rev) for name, src in INCREMENTAL_SOURCES.items()
+    }
+    rows = lags.select(
+        *FINANCIAL_COLUMNS,
+        *[e.alias(k) for k, e in growth.items()],
+        *[e.alias(k) for k, e in level_ratio_expressions().items()],
+        *[e.alias(k) for k, e in incremental.items()],
+        raw_ni.alias("__raw_ni"),
+        infinite.alias("__inf_ni"),
     )
     volatility = F.when(
         ~F.max("__inf_ni").over(_whole_ticker()),
         round_half_even(F.stddev_samp("__raw_ni").over(_whole_ticker()), 4),
     )
-    out = staged.withColumns(
-        {**level_ratio_expressions(), **incremental_expressions(), "Earnings_Volatility": volatility}
-    )
-    return out.select(*WIDE_COLUMNS)
+    return rows.select(*[c for c in WIDE_COLUMNS if c != "Earnings_Volatility"], volatility.alias("Earnings_Volatility"))
 
 
 def ratio_panel(wide: DataFrame) -> DataFrame:

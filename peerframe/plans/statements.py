@@ -18,7 +18,6 @@ from peerframe.schemas import (
     SCALE,
     aligned_name,
 )
-from peerframe.sources.statements import mapped_pair
 
 
 def _is(statement: str, label: str | None = None) -> Column:
@@ -28,61 +27,76 @@ def _is(statement: str, label: str | None = None) -> Column:
     return cond
 
 
-def statement_year_span(statements: DataFrame) -> DataFrame:
-    """First and last calendar year of each ticker's income periods (null revenue included)."""
-    return (
-        statements.filter(_is("income"))
-        .groupBy(F.col("ticker").alias("Ticker"))
-        .agg(
-            F.min(F.year("period_end")).alias("first_year"),
-            F.max(F.year("period_end")).alias("last_year"),
-        )
-    )
-
+def period_facts(statements: DataFrame) -> DataFrame:
+    """One row per (Ticker, period_end): the 17 aligned values and the flags load checks need.
 
-def statement_load_status(statements: DataFrame, universe: Universe) -> DataFrame:
-    """Statements stage of the load report: Ticker, status, reason, one row per universe ticker.
-
-    A company fails without income rows, or when a required label never
-    occurs; pretax income is required only when some income period lacks
-    operating income. A company that loads but has two income periods in
-    one calendar year is reported with reason 'duplicate year'.
+    A single aggregation at period grain serves alignment, the year span and
+    the load status, so the statements are shuffled once for all of them.
     """
-    labels = statements.groupBy(F.col("ticker").alias("Ticker")).agg(
-        *[F.max(_is(st, lb)).alias(aligned_name(lb)) for st, lb in REQUIRED_LINE_ITEMS],
-        F.max(_is("income", "Pretax Income")).alias("PretaxIncome"),
-    )
-    periods = (
-        statements.filter(_is("income"))
-        .groupBy("ticker", "period_end")
-        .agg(F.max(_is("income", "Operating Income") & F.col("value").isNotNull()).alias("has_oi"))
+    values = [
+        F.max(F.when(_is(st, lb), F.col("value"))).alias(aligned_name(lb))
+        for st, lb in MAPPED_LINE_ITEMS
+    ]
+    labels = [F.max(_is(st, lb)).alias(f"__has_{aligned_name(lb)}") for st, lb in REQUIRED_LINE_ITEMS]
+    return statements.groupBy(F.col("ticker").alias("Ticker"), "period_end").agg(
+        F.max(_is("income")).alias("has_income"),
+        F.max(_is("income", "Operating Income") & F.col("value").isNotNull()).alias("has_oi"),
+        F.max(_is("income", "Pretax Income")).alias("__has_PretaxIncome"),
+        *labels,
+        *values,
     )
-    income = periods.groupBy(F.col("ticker").alias("Ticker")).agg(
-        F.min("has_oi").alias("all_oi"),
-        (F.count(F.lit(1)) > F.size(F.collect_set(F.year("period_end")))).alias("dup_year"),
+
+
+def ticker_facts(periods: DataFrame) -> DataFrame:
+    """One row per ticker with statements: label presence, income span, and the load checks' inputs."""
+    income_year = F.when(F.col("has_income"), F.year("period_end"))
+    return periods.groupBy("Ticker").agg(
+        F.max("has_income").alias("has_income"),
+        *[F.max(f"__has_{aligned_name(lb)}").alias(aligned_name(lb)) for _, lb in REQUIRED_LINE_ITEMS],
+        F.max("__has_PretaxIncome").alias("PretaxIncome"),
+        F.min(F.when(F.col("has_income"), F.col("has_oi"))).alias("all_oi"),
+        (F.count(income_year) > F.size(F.collect_set(income_year))).alias("dup_year"),
+        F.min(income_year).alias("first_year"),
+        F.max(income_year).alias("last_year"),
     )
+
+
+def statement_year_span(statements: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """First and last calendar year of each ticker's income periods (null revenue included)."""
+    facts = facts if facts is not None else ticker_facts(period_facts(statements))
+    return facts.filter(F.col("has_income")).select("Ticker", "first_year", "last_year")
+
+
+def _status_columns(facts: DataFrame) -> DataFrame:
     missing = F.array_compact(
         F.array(
-            *[
-                F.when(~F.col(aligned_name(lb)), F.lit(lb))
-                for _, lb in REQUIRED_LINE_ITEMS
-            ],
+            *[F.when(~F.col(aligned_name(lb)), F.lit(lb)) for _, lb in REQUIRED_LINE_ITEMS],
             F.when(~F.col("PretaxIncome") & ~F.col("all_oi"), F.lit("Pretax Income")),
         )
     )
-    joined = universe.frame.select("Ticker").join(income, "Ticker", "left").join(labels, "Ticker", "left")
-    has_income = F.col("all_oi").isNotNull()
-    status = (
-        F.when(~has_income, F.lit("failed"))
-        .when(F.size(missing) > 0, F.lit("failed"))
-        .otherwise(F.lit("ok"))
-    )
+    has_income = F.coalesce(F.col("has_income"), F.lit(False))
+    status = F.when(~has_income | (F.size(missing) > 0), F.lit("failed")).otherwise(F.lit("ok"))
     reason = (
         F.when(~has_income, F.lit("no income statement"))
         .when(F.size(missing) > 0, F.array_join(missing, ", "))
         .when(F.col("dup_year"), F.lit("duplicate year"))
     )
-    return joined.select("Ticker", F.lit("statements").alias("stage"), status.alias("status"), reason.alias("reason"))
+    return facts.select("Ticker", status.alias("status"), reason.alias("reason"))
+
+
+def statement_load_status(
+    statements: DataFrame, universe: Universe, facts: DataFrame | None = None
+) -> DataFrame:
+    """Statements stage of the load report: Ticker, status, reason, one row per universe ticker.
+
+    A company fails without income rows, or when a required label never
+    occurs; pretax income is required only when some income period lacks
+    operating income. A company that loads but has two income periods in
+    one calendar year is reported with reason 'duplicate year'.
+    """
+    facts = facts if facts is not None else ticker_facts(period_facts(statements))
+    joined = universe.frame.select("Ticker").join(facts, "Ticker", "left")
+    return _status_columns(joined).select("Ticker", F.lit("statements").alias("stage"), "status", "reason")
 
 
 def price_load_status(current_prices: DataFrame, universe: Universe) -> DataFrame:
@@ -106,33 +120,20 @@ def load_status(statements: DataFrame, current_prices: DataFrame, universe: Univ
     )
 
 
-def loaded_tickers(statements: DataFrame, universe: Universe) -> DataFrame:
-    """Universe tickers whose statements load (at most one row per universe ticker)."""
-    return (
-        statement_load_status(statements, universe)
-        .filter(F.col("status") == "ok")
-        .select("Ticker")
-    )
+def loaded_tickers(statements: DataFrame, universe: Universe, facts: DataFrame | None = None) -> DataFrame:
+    """Tickers whose statements load (at most one row per universe ticker)."""
+    facts = facts if facts is not None else ticker_facts(period_facts(statements))
+    return _status_columns(facts).filter(F.col("status") == "ok").select("Ticker")
 
 
-def align_statements(statements: DataFrame) -> DataFrame:
+def align_statements(statements: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """One row per (Ticker, income period_end) with the 17 mapped labels side by side, unscaled.
 
     Rows of other statements join on the exact same period_end, so a balance
     sheet dated a day off leaves its columns null.
     """
-    wanted = (F.col("statement") == "income") | mapped_pair(F.col("statement"), F.col("line_item"))
-    values = [
-        F.max(F.when(_is(st, lb), F.col("value"))).alias(aligned_name(lb))
-        for st, lb in MAPPED_LINE_ITEMS
-    ]
-    return (
-        statements.filter(wanted)
-        .groupBy(F.col("ticker").alias("Ticker"), "period_end")
-        .agg(F.max(_is("income")).alias("__has_income"), *values)
-        .filter(F.col("__has_income"))
-        .select("Ticker", "period_end", *ALIGNED_COLUMNS)
-    )
+    periods = periods if periods is not None else period_facts(statements)
+    return periods.filter(F.col("has_income")).select("Ticker", "period_end", *ALIGNED_COLUMNS)
 
 
 def statement_measures(aligned: DataFrame, loaded: DataFrame, universe: Universe) -> DataFrame:
