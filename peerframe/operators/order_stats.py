@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerframe.session import materialize
+from peerframe.session import broadcast_row_limit, materialize
 
 _SUM_TYPE = "decimal(38,8)"
 
@@ -49,6 +49,18 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+def _small_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a per-group table once and broadcast it when its counted size is within the limit.
+
+    Members of a hot group all join to one row of this table; a broadcast
+    keeps that join free of skew. Above the limit the join shuffles and
+    adaptive execution may split the skewed partitions.
+    """
+    table = materialize(df, name)
+    rows = table.count()
+    return F.broadcast(table) if rows <= broadcast_row_limit(df.sparkSession) else table
+
+
 def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """keys, value, pos: 1-based position of each non-null value within its group, ascending."""
     ordered = values.orderBy(*keys, value).select(
@@ -67,7 +79,7 @@ def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     numbered = ordered.join(F.broadcast(offsets), "__part").select(
         *keys, value, (F.col("__offset") + local + F.lit(1)).alias("__global")
     )
-    starts = numbered.groupBy(*keys).agg(F.min("__global").alias("__start"))
+    starts = _small_table(numbered.groupBy(*keys).agg(F.min("__global").alias("__start")), "group_starts")
     return _join_null_safe(numbered, starts, keys, "inner").select(
         *keys, value, (F.col("__global") - F.col("__start") + F.lit(1)).alias("pos")
     )
@@ -94,7 +106,7 @@ def order_statistics(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     )
-    stats = stats.select(
+    stats = _small_table(stats.select(
         *keys,
         "n",
         F.when(F.col("__exact") == F.col("n"), F.col("total").cast("double"))
@@ -103,7 +115,7 @@ def order_statistics(
         F.when(F.col("__exact") == F.col("n"), F.col("total")).alias("total_exact"),
         "low",
         "high",
-    )
+    ), "group_stats")
     asks = stats.select(*keys, F.explode(F.array_distinct(wanted(F.col("n")))).alias("pos"), "n").filter(
         (F.col("pos") >= 1) & (F.col("pos") <= F.col("n"))
     ).drop("n")

@@ -23,7 +23,14 @@ class PeerBook(Feeds):
 
     @cached_property
     def period_facts(self) -> DataFrame:
-        return st.period_facts(self.universe_statements)
+        """Per (ticker, period) statement facts, written once as a table.
+
+        The panel reads them four ways (year span, load checks, alignment,
+        price windows). Column pruning makes each read a different plan, so
+        Spark could not share one shuffle between them and would redo the
+        pull merge each time; the table is one row per company-period.
+        """
+        return materialize(st.period_facts(self.universe_statements), "period_facts")
 
     @cached_property
     def ticker_facts(self) -> DataFrame:

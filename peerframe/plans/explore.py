@@ -87,16 +87,17 @@ def ratio_correlation(ratios: DataFrame, metrics: list[str] | None = None) -> Da
 def yearly_zscores(wide: DataFrame, columns: list[str] | None = None, tolerance: float = 1e-6) -> DataFrame:
     """Ticker, Year and z_<column> for each numeric column, standardised within each Year.
 
-    Per-year means and sample deviations are one grouped aggregate (a small
-    table, one row per year) joined back on Year, so no window puts a whole
-    year on one task. z is 0 when the deviation is at most `tolerance`.
+    Per-year means and sample deviations are one grouped aggregate (one row
+    per year, broadcast) joined back on Year, so no window puts a whole year
+    on one task. z is 0 when the deviation is at most `tolerance`.
     """
     columns = columns or WIDE_NUMERIC
     stats = wide.groupBy("Year").agg(
         *[F.avg(c).alias(f"__mu_{c}") for c in columns],
         *[F.stddev_samp(c).alias(f"__sd_{c}") for c in columns],
     )
-    joined = wide.select("Ticker", "Year", *columns).join(stats, "Year")
+    # One row per calendar year: the row count is bounded by the calendar, not the data.
+    joined = wide.select("Ticker", "Year", *columns).join(F.broadcast(stats), "Year")
     zs = []
     for c in columns:
         x, mu, sd = F.col(c), F.col(f"__mu_{c}"), F.col(f"__sd_{c}")

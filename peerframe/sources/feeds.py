@@ -76,16 +76,8 @@ class Feeds:
 
     @cached_property
     def universe_statements(self) -> DataFrame:
-        """Current statements of universe tickers, written once as a table.
-
-        The panel reads them four ways (year span, load status, alignment,
-        label checks); each read would otherwise redo the pull merge, since
-        the filters pushed into each read make the plans differ and Spark
-        cannot reuse one shuffle for them.
-        """
-        from peerframe.session import materialize
-
-        return materialize(self.universe.restrict(self.current_statements, "ticker"), "universe_statements")
+        """Current statements of universe tickers."""
+        return self.universe.restrict(self.current_statements, "ticker")
 
     @cached_property
     def current_prices(self) -> DataFrame:
