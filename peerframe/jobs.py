@@ -411,3 +411,11 @@ def incremental_panel_refresh(
     for upto in incremental.refresh_points(b.statements, b.prices, period):
         incremental.refresh_panel(spark, b.firms, b.statements, b.prices, state_dir, upto)
     return incremental.stored_panel(spark, state_dir)
+
+
+def peer_summary(
+    spark: SparkSession, data_dir: str, subject: str = DEFAULT_SUBJECT, year: int | None = None
+) -> DataFrame:
+    """Display table of the subject's peer group with peer median, mean, high and low rows appended."""
+    b = book(spark, data_dir)
+    return reports.peer_summary(b.wide, b.universe, subject, year)

@@ -140,3 +140,78 @@ def ratios_extract(ratios: DataFrame, universe: Universe) -> DataFrame:
         .select(*RATIO_COLUMNS, "Company", "Business_Model")
         .orderBy("Ticker", "Year")
     )
+
+
+# Label of the separator row and the text of each of its cells, as the display table shows them.
+SEPARATOR_LABEL = "────────"
+SEPARATOR_CELL = "—"
+# Statistic rows of the summary, in display order.
+SUMMARY_STATS = ["Median", "Mean", "High", "Low"]
+
+
+def _format_column(name: str, x):
+    if name in PERCENT_COLUMNS:
+        return format_percent(x, 1)
+    if name in MULTIPLE_2DP:
+        return format_multiple(x, 2)
+    if name in MULTIPLE_1DP:
+        return format_multiple(x, 1)
+    return format_fixed(x, 2)
+
+
+def peer_summary(wide: DataFrame, universe: Universe, subject: str = "VQXN", year: int | None = None) -> DataFrame:
+    """The comparison display table of a subject's peer group with peer statistics appended.
+
+    Rows: one per company of the group (section 1, formatted as the
+    comparison tables), a separator (section 2), then Median, Mean, High and
+    Low over the subject's peers (section 3). As in the display it
+    reproduces, the statistics are taken over the parsed display values,
+    rounded to 2 decimals, then formatted like their column, so a 9.5%
+    median shows as 10.0%. Order rows by section, stat_order, Ticker.
+    """
+    from peerframe.operators.order_stats import leave_one_out
+    from peerframe.plans.peers import _subject_group, _with_group, comparison_table
+    from peerframe.functions.numeric import round_half_even
+
+    comp = _with_group(comparison_table(wide, universe, year), universe)
+    group = _subject_group(comp, comp, subject)
+    shown = group.select(
+        "Ticker",
+        "peer_group",
+        F.coalesce(F.col("Company"), F.col("Ticker")).alias("label"),
+        *[_format_column(c, F.col(c)).alias(c) for c in COMPARISON_METRICS],
+    )
+    parsed = shown.select(
+        "Ticker", "peer_group", *[parse_trimmed_metric(strip_space(F.col(c))).alias(c) for c in COMPARISON_METRICS]
+    )
+    members = parsed.unpivot(["Ticker", "peer_group"], COMPARISON_METRICS, "metric", "value")
+    stats = (
+        leave_one_out(members, ["peer_group", "metric"], "Ticker", "value")
+        .filter(F.col("Ticker") == F.lit(subject))
+        .select(
+            "metric",
+            *[round_half_even(F.col(s.lower()), 2).alias(s) for s in SUMMARY_STATS],
+        )
+        .unpivot(["metric"], SUMMARY_STATS, "stat", "value")
+    )
+    stat_rows = stats.groupBy("stat").pivot("metric", COMPARISON_METRICS).agg(F.first("value"))
+    order = F.array_position(F.array(*[F.lit(s) for s in SUMMARY_STATS]), F.col("stat")).cast("int")
+    cols = COMPARISON_METRICS
+    companies = shown.select(
+        F.lit(1).alias("section"), F.lit(0).alias("stat_order"), "label", "Ticker", *cols
+    )
+    separator = shown.filter(F.col("Ticker") == F.lit(subject)).select(
+        F.lit(2).alias("section"),
+        F.lit(0).alias("stat_order"),
+        F.lit(SEPARATOR_LABEL).alias("label"),
+        F.lit(None).cast("string").alias("Ticker"),
+        *[F.lit(SEPARATOR_CELL).alias(c) for c in cols],
+    )
+    summary = stat_rows.select(
+        F.lit(3).alias("section"),
+        order.alias("stat_order"),
+        F.col("stat").alias("label"),
+        F.lit(None).cast("string").alias("Ticker"),
+        *[_format_column(c, F.col(c)).alias(c) for c in cols],
+    )
+    return companies.unionByName(separator).unionByName(summary)
