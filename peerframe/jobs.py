@@ -125,16 +125,16 @@ def late_filers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ratios ------------------------------------------------------------------
 def ratio_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return book(spark, data_dir).ratios
+    return book(spark, data_dir).ratios_plan
 
 
 def panel_with_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratio_plans.panel_with_ratios(book(spark, data_dir).wide)
+    return ratio_plans.panel_with_ratios(book(spark, data_dir).wide_plan)
 
 
 def _family(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return ratio_plans.ratio_group(book(spark, data_dir).wide, ratio_plans.FAMILIES[name])
+        return ratio_plans.ratio_group(book(spark, data_dir).wide_plan, ratio_plans.FAMILIES[name])
 
     job.__name__ = name
     job.__doc__ = f"Ticker, Year and the {name.replace('_', ' ')} of every panel row."
@@ -159,7 +159,7 @@ def year_snapshot(spark: SparkSession, data_dir: str, year: int | None = None) -
 
 def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return explore.metric_trends(b.wide, b.universe)
+    return explore.metric_trends(b.wide_plan, b.universe)
 
 
 def _analysis(name: str):
@@ -180,7 +180,7 @@ valuation_analysis = _analysis("valuation_analysis")
 
 
 def ratio_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.ratio_correlation(book(spark, data_dir).ratios)
+    return explore.ratio_correlation(book(spark, data_dir).ratios_plan)
 
 
 def yearly_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,12 +312,12 @@ dashboard_growth = _dashboard("dashboard_growth")
 
 def dashboard_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return reports.dashboard_returns(b.wide, b.universe)
+    return reports.dashboard_returns(b.wide_plan, b.universe)
 
 
 def dashboard_cash_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return reports.dashboard_cash_capital(b.wide, b.universe)
+    return reports.dashboard_cash_capital(b.wide_plan, b.universe)
 
 
 def income_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def export_ratios(spark: SparkSession, data_dir: str, path: str | None = None) -
     """Write the ratio extract as CSV and return the rows written."""
     b = book(spark, data_dir)
     checkpoint_root(spark)
-    return _export(spark, reports.ratios_extract(b.ratios, b.universe), path or output_dir(spark, "ratios.csv"))
+    return _export(spark, reports.ratios_extract(b.ratios_plan, b.universe), path or output_dir(spark, "ratios.csv"))
 
 
 

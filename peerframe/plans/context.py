@@ -65,6 +65,16 @@ class PeerBook(Feeds):
     def panel(self) -> DataFrame:
         return panel_plans.financial_panel(self.measures, self.closes)
 
+    @cached_property
+    def wide_plan(self) -> DataFrame:
+        """Panel plus ratios as a lazy plan, for jobs that read it exactly once."""
+        return ratio_plans.with_ratios(self.panel)
+
+    @cached_property
+    def ratios_plan(self) -> DataFrame:
+        """The ratio panel as a lazy plan, for jobs that read it exactly once."""
+        return ratio_plans.ratio_panel(self.wide_plan)
+
     @cached_property
     def wide(self) -> DataFrame:
         """Panel plus ratios, written once as a table in the shared checkpoint folder.
@@ -75,7 +85,7 @@ class PeerBook(Feeds):
         downstream plans shallow, and survives executor loss. The table has
         one row per company-year, tiny next to the feeds it summarises.
         """
-        return materialize(ratio_plans.with_ratios(self.panel), "wide_panel")
+        return materialize(self.wide_plan, "wide_panel")
 
     @cached_property
     def ratios(self) -> DataFrame:
