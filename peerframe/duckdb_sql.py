@@ -769,3 +769,12 @@ BY_QUERY.update(
         "incremental_panel_refresh": FINANCIAL_PANEL,
     }
 )
+
+STATEMENT_PULL_LATENCY = _with(*_BASE) + """
+SELECT ticker AS Ticker, period_end, min(pulled_at) AS first_pulled_at, max(pulled_at) AS last_pulled_at,
+  CAST(date_diff('day', period_end, CAST(min(pulled_at) AS DATE)) AS INTEGER) AS latency_days
+FROM valid WHERE statement = 'income' AND ticker IN (SELECT Ticker FROM univ)
+GROUP BY ticker, period_end
+"""
+
+BY_QUERY["statement_pull_latency"] = STATEMENT_PULL_LATENCY

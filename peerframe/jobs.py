@@ -419,3 +419,9 @@ def peer_summary(
     """Display table of the subject's peer group with peer median, mean, high and low rows appended."""
     b = book(spark, data_dir)
     return reports.peer_summary(b.wide, b.universe, subject, year)
+
+
+def statement_pull_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each universe company's income period end to the first pull that delivered it."""
+    b = book(spark, data_dir)
+    return b.universe.restrict(stmt_src.statement_pull_latency(b.statements), "Ticker")

@@ -104,3 +104,18 @@ def line_item_coverage(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
     ).withColumn("mapped", mapped_pair(F.col("statement"), F.col("line_item")))
+
+
+def statement_pull_latency(statements: DataFrame) -> DataFrame:
+    """Per (ticker, income period_end): first and last pull of its valid rows and days from period end to the first.
+
+    Long latencies show vendors delivering annual figures late; a last pull
+    long after the first shows restatements or backfills.
+    """
+    income = valid_rows(statements).filter(F.col("statement") == "income")
+    return income.groupBy(F.col("ticker").alias("Ticker"), "period_end").agg(
+        F.min("pulled_at").alias("first_pulled_at"),
+        F.max("pulled_at").alias("last_pulled_at"),
+    ).withColumn(
+        "latency_days", F.datediff(F.to_date("first_pulled_at"), F.col("period_end")).cast("int")
+    )

@@ -16,7 +16,7 @@ JOBS = sorted(
 
 
 def test_job_count():
-    assert len(JOBS) == 74
+    assert len(JOBS) == 75
 
 
 @pytest.mark.parametrize("name", JOBS)
