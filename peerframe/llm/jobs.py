@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerframe.llm import chat, decontaminate, mixture, ngram_join, quality, separators, tokenfiles, webarchive
+from peerframe.llm import (
+    chat,
+    decontaminate,
+    maintext,
+    mixture,
+    ngram_join,
+    personal,
+    quality,
+    separators,
+    tokenfiles,
+    webarchive,
+)
 from peerframe.llm.storage import new_folder, table
 from peerframe.llm.tokenizing import tokenizer_file
 
@@ -55,3 +66,13 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and list the records read back from them."""
     return webarchive.archive_pages(table(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return maintext.extract(table(spark, data_dir, "pages"))
