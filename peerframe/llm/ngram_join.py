@@ -99,7 +99,7 @@ def rarity(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, a key that equal sets share, and its rarest-first prefix.
+    """Each document's number of shingles, a key that equal sets share, a bit map and its rarest-first prefix.
 
     `middle` is the mean rank of the prefix: high for the documents in the
     middle of a group of copies, which have no shingles of their own.
@@ -110,11 +110,12 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 keys, at = shingles(chunk, width)
-                counts, nodes, middle, prefixes = [], [], [], []
+                counts, nodes, middle, bits, prefixes = [], [], [], [], []
                 for i, j in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                     own = distinct(keys[i:j])
                     counts.append(len(own))
                     nodes.append(set_key(own))
+                    bits.append(bit_map(own))
                     rank = ranks.value[slot_of(own)]
                     n = prefix_length(len(own), percent)
                     order = (rank.astype(np.uint64) << np.uint64(56)) | (own >> np.uint64(8))
@@ -128,14 +129,15 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         pa.array(counts, pa.int64()),
                         pa.array(nodes, pa.int64()),
                         pa.array(middle, pa.float64()),
+                        pa.array(bits, pa.binary()),
                         pa.ListArray.from_arrays(
                             pa.array(sizes, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64))
                         ),
                     ],
-                    ["doc_id", "n_shingles", "node", "middle", "prefix"],
+                    ["doc_id", "n_shingles", "node", "middle", "bits", "prefix"],
                 )
 
-    schema = "doc_id bigint, n_shingles bigint, node bigint, middle double, prefix array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, node bigint, middle double, bits binary, prefix array<bigint>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -148,7 +150,7 @@ def set_key(own: np.ndarray) -> int | None:
 
 
 def whole_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """The sets of the documents in `chosen` (doc_id, node): node, size, sorted set and bit map."""
+    """The sorted sets of the documents in `chosen` (doc_id, node)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,13 +160,12 @@ def whole_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                 columns = [
                     batch.column(0).slice(chunk.first, len(chunk)),
                     pa.array([x.tobytes() for x in sets], pa.binary()),
-                    pa.array([bit_map(x) for x in sets], pa.binary()),
                 ]
-                yield pa.record_batch(columns, ["node", "set", "bits"])
+                yield pa.record_batch(columns, ["node", "set"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(broadcast_ids(chosen.select("doc_id", "node")), "doc_id").select("node", "text")
-    return texts.mapInArrow(run, "node bigint, set binary, bits binary")
+    return texts.mapInArrow(run, "node bigint, set binary")
 
 
 def bit_map(own: np.ndarray) -> bytes:
@@ -174,7 +175,7 @@ def bit_map(own: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def all_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def all_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes with different labels that share a token and can reach the similarity.
 
     `apart` has token, node, n and label. Tokens of few nodes are joined with
@@ -206,14 +207,16 @@ def all_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    many = apart.where("blocks > 1").withColumn("block", block).join(sets.select("node", "bits"), "node")
+    many = apart.where("blocks > 1").withColumn("block", block).join(members.select("node", "bits"), "node")
     many = many.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     many = many.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
     return pairs.union(many.groupBy("token", "low", "high").applyInArrow(compare, "a bigint, b bigint"))
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the similarity."""
+def verify(pairs: DataFrame, docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the similarity; `members` names a document for each node."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = materialize(whole_sets(docs, members.join(broadcast_ids(nodes), "node", "left_semi"), width), "shingle-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,8 +226,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    joined = pairs.join(sets.select("node", "set").toDF("a", "set_a"), "a")
-    joined = joined.join(sets.select("node", "set").toDF("b", "set_b"), "b")
+    joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -269,9 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     posts = posts.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
     posts = posts.where((100 * F.col("less") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("more")))
     posts = materialize(posts.drop("less", "more"), "posts")
-    chosen = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = whole_sets(docs, chosen.join(posts.select("node").distinct(), "node", "left_semi"), width)
-    sets = materialize(sets, "shingle-sets")
+    members = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    members = materialize(members.join(posts.select("node").distinct(), "node", "left_semi"), "members")
 
     labels, tested = None, []
     for turn in range(STAR_ROUNDS + 1):
@@ -288,12 +289,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             pairs = apart.alias("x").join(others.alias("y"), (F.col("x.token") == F.col("y.token")) & fits)
             pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         else:
-            pairs = all_pairs(apart, sets, percent)
+            pairs = all_pairs(apart, members, percent)
         pairs = pairs.distinct()
         for earlier in tested:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         tested.append(materialize(pairs, "pairs"))
-        labels = merge(labels, materialize(verify(tested[-1], sets, percent), "verified"))
+        labels = merge(labels, materialize(verify(tested[-1], docs, members, width, percent), "verified"))
 
     documents = found.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
     # Documents without words stand alone, each under its own id.
