@@ -24,7 +24,7 @@ from peerframe.session import materialize
 SLOT_BITS = 20
 SLICES = 32
 STAR_ROUNDS = 2
-BIT_WORDS = 16
+BIT_WORDS = 32
 BLOCK_NODES = 256
 
 
@@ -175,14 +175,36 @@ def bit_map(own: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def can_reach(members: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets of so many members in all, whose bit maps differ in so many bits, can reach the similarity.
+
+    Each bit that only one set has stands for at least one member that the
+    other lacks, so no pair that reaches the similarity is turned away.
+    """
+    return (100 + percent) * (members - differ) >= 2 * percent * members
+
+
+def promising(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their bit maps do not rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BIT_WORDS) for c in ("x", "y"))
+            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            keep = can_reach(batch["n"].to_numpy() + batch["m"].to_numpy(), differ, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    sketches = members.select("node", "n", "bits")
+    joined = pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+    return joined.select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a bigint, b bigint")
+
+
 def all_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes with different labels that share a token and can reach the similarity.
 
     `apart` has token, node, n and label. Tokens of few nodes are joined with
     themselves. The nodes of the others are dealt into blocks, and every two
-    blocks meet in a group of bounded size. There bit maps of the sets turn
-    pairs away: each bit that only one set has stands for at least one member
-    that the other lacks, so no pair that reaches the similarity is lost.
+    blocks meet in a group of bounded size, where bit maps turn most pairs away.
     """
     sizes = apart.groupBy("token").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
     apart = apart.join(sizes, "token")
@@ -200,8 +222,7 @@ def all_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         differ = np.zeros((len(x), len(y)), np.uint16)
         for i in range(BIT_WORDS):
             differ += np.bitwise_count(bits[x, i, None] ^ bits[None, y, i])
-        total = n[x, None] + n[None, y]
-        fits = (100 + percent) * (total - differ) >= 2 * percent * total
+        fits = can_reach(n[x, None] + n[None, y], differ, percent)
         i, j = np.nonzero(fits & (label[x, None] != label[None, y]))
         a, b = node[x[i]], node[y[j]]
         yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -271,7 +292,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     posts = posts.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
     posts = posts.where((100 * F.col("less") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("more")))
     posts = materialize(posts.drop("less", "more"), "posts")
-    members = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    members = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n"))
     members = materialize(members.join(posts.select("node").distinct(), "node", "left_semi"), "members")
 
     labels, tested = None, []
@@ -293,7 +314,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         pairs = pairs.distinct()
         for earlier in tested:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        tested.append(materialize(pairs, "pairs"))
+        tested.append(materialize(promising(pairs, members, percent), "pairs"))
         labels = merge(labels, materialize(verify(tested[-1], docs, members, width, percent), "verified"))
 
     documents = found.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
