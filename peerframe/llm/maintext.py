@@ -38,8 +38,8 @@ BOILERPLATE = frozenset(
 HEADERS = frozenset("header masthead".split())
 
 TOLD = 9.0
-ADJACENT = 1.0
-SAME_CONTAINER = 0.5
+SAME_CONTAINER = 1.5
+ADJACENT = 0.2
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
@@ -125,7 +125,7 @@ def lean(block: Block, text: str) -> float:
         return block.told
     words = text.count(" ") + 1
     sentence = text[-1:] in ".!?…\"'”»"
-    return min(words, 40) / 10 - 1.5 + (1.0 if sentence else -0.5) - 6 * block.link_chars / max(1, len(text))
+    return min(words, 40) / 8 - 1.0 + (1.0 if sentence else -0.5) - 6 * block.link_chars / max(1, len(text))
 
 
 def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
