@@ -9,7 +9,9 @@ under the session's shared checkpoint folder unless given a path.
 
 from __future__ import annotations
 
+import functools
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,24 +32,46 @@ from peerframe.sources.universe import orphan_feed_tickers as _orphans
 DEFAULT_SUBJECT = "VQXN"
 
 
+def published(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job write its result as the Parquet table of its name, replacing the last one, and return what was written.
+
+    The tables lie in the output folder (see `output_dir`).
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+        found = job(spark, data_dir, *args, **options)
+        path = output_dir(spark, job.__name__)
+        found.write.mode("overwrite").parquet(path)
+        return spark.read.schema(found.schema).parquet(path)
+
+    return run
+
+
 def book(spark: SparkSession, data_dir: str) -> PeerBook:
     """All shared tables of a data folder, built lazily."""
     return PeerBook(spark, data_dir)
 
 
 # Sources and ingestion ---------------------------------------------------
+@published
 def load_firm_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).universe.frame
 
 
+@published
 def ingest_statement_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current statements table; rejected rows go to the quarantine table."""
+    quarantine_statement_rows(spark, data_dir)
     return book(spark, data_dir).current_statements.select(*stmt_src.CURRENT_COLUMNS)
 
 
+@published
 def quarantine_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stmt_src.quarantine_rows(book(spark, data_dir).statements)
 
 
+@published
 def ingest_price_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).current_prices
 
@@ -75,6 +99,7 @@ def orphan_feed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Statements to panel -----------------------------------------------------
+@published
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     return st.statement_load_status(b.universe_statements, b.universe, b.ticker_facts).unionByName(
@@ -115,6 +140,7 @@ def fiscal_year_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).closes
 
 
+@published
 def financial_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).panel
 
@@ -124,6 +150,7 @@ def late_filers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Ratios ------------------------------------------------------------------
+@published
 def ratio_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).ratios_plan
 
@@ -271,11 +298,17 @@ def risk_components(spark: SparkSession, data_dir: str, year: int | None = None)
     return risk.risk_components(b.ratios, b.current_betas, b.universe, year)
 
 
-def risk_scorecard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+@published
+def scorecard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     b = book(spark, data_dir)
     return risk.risk_scorecard(b.ratios, b.current_betas, b.universe, year)
 
 
+def risk_scorecard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Write the scorecard table of a year and return it, safest company first."""
+    return risk.safest_first(scorecard(spark, data_dir, year))
+
+
 def risk_scorecard_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     return risk.risk_scorecard_all_years(b.ratios, b.current_betas, b.universe)
@@ -301,7 +334,7 @@ def _dashboard(name: str):
 
     job.__name__ = name
     job.__doc__ = f"Long table (latest and trend views) behind the {name.split('_', 1)[1]} dashboard."
-    return job
+    return published(job)
 
 
 dashboard_overview = _dashboard("dashboard_overview")
@@ -310,26 +343,27 @@ dashboard_valuation_risk = _dashboard("dashboard_valuation_risk")
 dashboard_growth = _dashboard("dashboard_growth")
 
 
+@published
 def dashboard_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     return reports.dashboard_returns(b.wide_plan, b.universe)
 
 
+@published
 def dashboard_cash_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     return reports.dashboard_cash_capital(b.wide_plan, b.universe)
 
 
+@published
 def income_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.income_bridge(book(spark, data_dir).panel)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Where a job writes by default: `peerframe.output.dir` if set, else a new folder under the checkpoint root."""
+    """Where a job writes: under `peerframe.output.dir` if set, else in the SQL warehouse folder."""
     root = spark.conf.get("peerframe.output.dir", None)
-    if root:
-        return posixpath.join(root, name)
-    return fresh_state_dir(spark, name)
+    return posixpath.join(root or posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "peerframe"), name)
 
 
 def _export(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -351,10 +385,6 @@ def export_ratios(spark: SparkSession, data_dir: str, path: str | None = None) -
     return _export(spark, reports.ratios_extract(b.ratios_plan, b.universe), path or output_dir(spark, "ratios.csv"))
 
 
-
-
-
-
 # Continuous and incremental maintenance ----------------------------------
 def stream_price_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the price merge stream over the landed price pulls until caught up; return the current table."""
@@ -400,15 +430,20 @@ def resume_statement_ingestion(
 
 
 def incremental_panel_refresh(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, period: str = "year"
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
-    """Replay the feeds' landing history as refreshes (one per period) and return the stored panel."""
+    """Bring the stored panel up to the newest pull and return it.
+
+    One refresh covers all that is new; with a `period` such as "year", the
+    landing history is replayed as one refresh for each.
+    """
     from peerframe.streaming import incremental
 
     b = book(spark, data_dir)
     checkpoint_root(spark)
     state_dir = state_dir or fresh_state_dir(spark, "incremental_panel_refresh")
-    for upto in incremental.refresh_points(b.statements, b.prices, period):
+    points = incremental.refresh_points(b.statements, b.prices, period or "year")
+    for upto in points if period else points[-1:]:
         incremental.refresh_panel(spark, b.firms, b.statements, b.prices, state_dir, upto)
     return incremental.stored_panel(spark, state_dir)
 

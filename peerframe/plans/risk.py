@@ -64,9 +64,11 @@ def risk_scorecard(
 ) -> DataFrame:
     """Components, average score (1 dp) and rating per company, safest first."""
     scored = _score(risk_components(ratios, betas, universe, year), universe)
-    return scored.select("Ticker", "Company", *COMPONENTS, "Risk_Score", "Risk_Rating").orderBy(
-        F.col("Risk_Score").asc_nulls_last(), "Ticker"
-    )
+    return safest_first(scored.select("Ticker", "Company", *COMPONENTS, "Risk_Score", "Risk_Rating"))
+
+
+def safest_first(scorecard: DataFrame) -> DataFrame:
+    return scorecard.orderBy(F.col("Risk_Score").asc_nulls_last(), "Ticker")
 
 
 def risk_scorecard_all_years(ratios: DataFrame, betas: DataFrame, universe: Universe) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
+# Spaces around names stay, and a quote inside a field is doubled.
+_TEXT_AS_IT_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def _plain_digits(x):
     """Text of a double without exponent: '52862000000', '0.5014'."""
     fixed = x.try_cast("decimal(38,8)").cast("string")
@@ -27,9 +31,10 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.mode("overwrite").options(header=True, **_TEXT_AS_IT_IS).csv(path)
 
 
 def read_csv_extract(spark, path: str, schema: StructType) -> DataFrame:
     """Read an extract back with its declared schema."""
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    options = {"header": True, "enforceSchema": False, "multiLine": True, **_TEXT_AS_IT_IS}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -20,24 +20,20 @@ COMMITS = StructType([StructField("batch", LongType()), StructField("last_pulled
                       StructField("last_pull_id", LongType())])
 
 
+# Whole microseconds: a shortened watermark would let the last pull count as new again.
+_STAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).options(**_STAMPS).json(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         return spark.createDataFrame([], schema)
 
 
-def pull_batches(statements: DataFrame, period: str = "quarter") -> DataFrame:
-    """pull_id -> batch: each whole pull goes to the period (of its first pulled_at) it landed in.
-
-    The batch id is the period start in epoch seconds, so it is stable across
-    runs and increases with time.
-    """
-    return statements.groupBy("pull_id").agg(
-        F.unix_timestamp(F.date_trunc(period, F.min("pulled_at"))).alias("batch")
-    )
+PULLS = StructType([StructField("pull_id", LongType())])
 
 
 def ingest_statements_resumably(
@@ -47,44 +43,39 @@ def ingest_statements_resumably(
     period: str = "quarter",
     stop_after: int | None = None,
 ) -> None:
-    """Apply statement pulls batch by batch in time order, committing each batch.
-
-    Each batch writes its quarantined rows and its reduced current rows to
-    its own log partition (overwritten if the batch is re-run), then appends
-    a commit record with its last pull. A restart skips committed batches;
-    an interrupted batch is simply redone. Readers only see committed
-    batches. `stop_after` stops after that many newly applied batches, to
-    exercise restarts.
+    """Apply the statement pulls that no earlier run has committed, in batches.
+
+    Each batch holds the new pulls of one period, in time order. It writes its
+    quarantined rows, its reduced current rows and its pull ids to its own log
+    partitions, then a commit record. Pulls are told apart by their ids, so a
+    pull that lands late, in a period already committed, is still applied. An
+    interrupted batch has no commit record and its number is used again.
+    Readers only see committed batches. `stop_after` stops after that many
+    batches, to exercise restarts.
     """
-    commits_dir = posixpath.join(state_dir, "commits")
-    done = {r["batch"] for r in _read_json(spark, commits_dir, COMMITS).select("batch").collect()}
-    tagged = statements.join(F.broadcast(pull_batches(statements, period)), "pull_id")
-    # The batch calendar: one row per period with pulls, bounded by elapsed time, not by data size.
-    calendar = [r["batch"] for r in tagged.select("batch").distinct().orderBy("batch").collect()]
-    applied = 0
-    for batch in calendar:
-        if batch in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            return
-        rows = tagged.filter(F.col("batch") == batch).drop("batch")
-        checked = validated(rows).persist()
-        try:
-            bad = checked.filter(F.col("reason").isNotNull()).select(*STATEMENTS.fieldNames(), "reason")
-            write_batch(bad, posixpath.join(state_dir, "quarantine_log"), batch)
-            good = checked.filter(F.col("reason").isNull()).select(
-                *STATEMENT_KEY, F.col("number").alias("value"), "pulled_at", "pull_id"
-            )
-            write_batch(latest_per_key(good), posixpath.join(state_dir, "statements_log"), batch)
-            last = checked.agg(F.max(F.struct("pulled_at", "pull_id")).alias("m")).select(
-                F.lit(batch).cast("long").alias("batch"),
-                F.col("m.pulled_at").alias("last_pulled_at"),
-                F.col("m.pull_id").alias("last_pull_id"),
-            )
-            last.coalesce(1).write.mode("overwrite").json(posixpath.join(commits_dir, f"batch={batch}"))
-        finally:
-            checked.unpersist()
-        applied += 1
+    commits_dir, pulls_dir = posixpath.join(state_dir, "commits"), posixpath.join(state_dir, "pulls_log")
+    last_batch = _read_json(spark, commits_dir, COMMITS).agg(F.max("batch")).first()[0] or 0
+    known = _committed(spark, state_dir, read_log(spark, pulls_dir, PULLS))
+    new = statements.join(known, "pull_id", "left_anti")
+    landed = new.groupBy("pull_id").agg(F.date_trunc(period, F.min("pulled_at")).alias("landed"))
+    checked = materialize(validated(new).join(landed, "pull_id"), "new_statements")
+    # The batch calendar: one row per period with new pulls, bounded by elapsed time, not by data size.
+    calendar = [r["landed"] for r in checked.select("landed").distinct().orderBy("landed").collect()]
+    for batch, start in enumerate(calendar[:stop_after], last_batch + 1):
+        rows = checked.filter(F.col("landed") == F.lit(start))
+        bad = rows.filter(F.col("reason").isNotNull()).select(*STATEMENTS.fieldNames(), "reason")
+        write_batch(bad, posixpath.join(state_dir, "quarantine_log"), batch)
+        good = rows.filter(F.col("reason").isNull()).select(
+            *STATEMENT_KEY, F.col("number").alias("value"), "pulled_at", "pull_id"
+        )
+        write_batch(latest_per_key(good), posixpath.join(state_dir, "statements_log"), batch)
+        write_batch(rows.select("pull_id").distinct(), pulls_dir, batch)
+        last = rows.agg(F.max(F.struct("pulled_at", "pull_id")).alias("m")).select(
+            F.lit(batch).cast("long").alias("batch"),
+            F.col("m.pulled_at").alias("last_pulled_at"),
+            F.col("m.pull_id").alias("last_pull_id"),
+        )
+        last.coalesce(1).write.mode("overwrite").options(**_STAMPS).json(posixpath.join(commits_dir, f"batch={batch}"))
 
 
 def _committed(spark: SparkSession, state_dir: str, log: DataFrame) -> DataFrame:
@@ -137,10 +128,13 @@ def refresh_panel(
     input so far and replace their stored rows, while other tickers' rows
     are carried over unchanged. The new panel is written as a new version
     and only then recorded, so an interrupted refresh leaves the previous
-    version in force.
+    version in force. An `upto` at or before the watermark changes nothing, so
+    a job that is run again never moves the panel back.
     """
     version, watermark = _last_refresh(spark, state_dir)
     upto_lit = F.lit(upto).cast("timestamp")
+    if watermark is not None and spark.range(1).select(upto_lit <= F.lit(watermark)).first()[0]:
+        return
 
     def since(df: DataFrame) -> DataFrame:
         newer = df.filter(F.col("pulled_at") <= upto_lit)
@@ -167,7 +161,7 @@ def refresh_panel(
         posixpath.join(state_dir, "panel", f"v={new_version}")
     )
     record = spark.createDataFrame([(new_version, upto)], REFRESHES)
-    record.coalesce(1).write.mode("append").json(posixpath.join(state_dir, "refreshes"))
+    record.coalesce(1).write.mode("append").options(**_STAMPS).json(posixpath.join(state_dir, "refreshes"))
 
 
 def refresh_points(statements: DataFrame, prices: DataFrame, period: str = "year") -> list:

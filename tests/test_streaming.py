@@ -1,5 +1,6 @@
 """Streams, resumable ingestion and incremental refresh must end equal to the batch jobs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from peerframe.plans.context import PeerBook
 from peerframe.sources.feeds import read_feed
 from peerframe.streaming import incremental, merges
 
+from helpers import statements_df
+
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -69,3 +72,28 @@ def test_incremental_refresh_equals_full_build(spark, data_root, scratch_dir):
     for upto in incremental.refresh_points(b.statements, b.prices, "quarter"):
         incremental.refresh_panel(spark, b.firms, b.statements, b.prices, scratch_dir, upto)
     assert _same(incremental.stored_panel(spark, scratch_dir), jobs.financial_panel(spark, data_dir))
+
+
+def test_late_pull_of_a_committed_quarter_is_applied(spark, scratch_dir):
+    # Made-up figures: a restatement lands after the quarter's first pull was committed, and an older pull after both.
+    day = dt.date(2023, 12, 31)
+    rows = [
+        ("AAA", "income", day, "Total Revenue", "10", 10, 1),
+        ("AAA", "income", day, "Total Revenue", "12", 40, 2),
+        ("AAA", "income", day, "Net Income", "3", -200, 3),
+        ("AAA", "income", day, "Net Income", "junk", 41, 2),
+    ]
+    for n in (1, 2, 4):
+        incremental.ingest_statements_resumably(spark, statements_df(spark, rows[:n]), scratch_dir)
+    got = {r.line_item: r.value for r in incremental.resumed_current_statements(spark, scratch_dir).collect()}
+    # Pull 2 was committed before its junk row was there: pulls land whole.
+    assert got == {"Total Revenue": 12.0, "Net Income": 3.0}
+
+
+def test_refresh_never_moves_back(spark, data_root, scratch_dir):
+    b = PeerBook(spark, os.path.join(data_root, "sf0.001"))
+    points = incremental.refresh_points(b.statements, b.prices, "year")
+    for upto in (points[-1], points[0], points[-1]):
+        incremental.refresh_panel(spark, b.firms, b.statements, b.prices, scratch_dir, upto)
+    assert incremental._last_refresh(spark, scratch_dir)[0] == 1
+    assert _same(incremental.stored_panel(spark, scratch_dir), b.panel)
