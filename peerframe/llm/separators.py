@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from peerframe.llm.storage import read_raw, write_raw
-from peerframe.llm.tokenizing import PieceTokenizer
+from peerframe.llm.tokenizing import piece_tokenizer
 
 END_OF_TEXT = 50256
 BLOCK_IDS = 1 << 20
@@ -30,7 +30,7 @@ def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = EN
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_file)
+        tokenizer = piece_tokenizer(tokenizer_file)
         for batch in batches:
             for _, ids, at in tokenizer.encode(batch.column(0)):
                 kept = np.append(0, np.cumsum(ids != end_id))[at]

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from peerframe.llm import rans
 from peerframe.llm.storage import new_folder, read_raw, write_raw
-from peerframe.llm.tokenizing import PieceTokenizer, tokenizer_file
+from peerframe.llm.tokenizing import piece_tokenizer, tokenizer_file
 from peerframe.session import materialize
 
 END = b"\n"
@@ -47,7 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_file)
+        tokenizer = piece_tokenizer(tokenizer_file)
         top = max(tokenizer.tokenizer.get_vocab_size(), end_id + 1)
         kind, counts = id_type(top), np.zeros(top, np.int64)
         for batch in batches:
@@ -118,7 +118,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, f
 
 
 def vocabulary_size(tokenizer_file: str, end_id: int) -> int:
-    return max(PieceTokenizer(tokenizer_file).tokenizer.get_vocab_size(), end_id + 1)
+    return max(piece_tokenizer(tokenizer_file).tokenizer.get_vocab_size(), end_id + 1)
 
 
 class BlockWriter:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -110,3 +111,9 @@ class PieceTokenizer:
         for piece, encoding in zip(others, encoded, strict=True):
             known[piece] = pack(f"<{len(encoding.ids)}I", *encoding.ids)
         return [known[p] for p in pieces]
+
+
+@lru_cache(maxsize=1)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The tokenizer of a file, kept with the pieces that it knows for the next tasks of the same process."""
+    return PieceTokenizer(path)
