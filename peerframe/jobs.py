@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import functools
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from peerframe.plans import betas as beta_plans
-from peerframe.plans import explore, peers, reports, risk
+from peerframe.plans import changes, daily, explore, peers, rankings, reports, risk
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import ratios as ratio_plans
 from peerframe.plans import statements as st
 from peerframe.plans.context import PeerBook
-from peerframe.session import checkpoint_root, fresh_state_dir
+from peerframe.schemas import FINANCIAL_COLUMNS
+from peerframe.session import checkpoint_root, fresh_state_dir, materialize
 from peerframe.sources import betas as beta_src
 from peerframe.sources import prices as price_src
 from peerframe.sources import statements as stmt_src
@@ -448,6 +449,97 @@ def incremental_panel_refresh(
     return incremental.stored_panel(spark, state_dir)
 
 
+# Rankings, trends and changes ---------------------------------------------
+def chosen_metrics(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = explore.CHOSEN_METRICS, year: int | None = None
+) -> DataFrame:
+    """Companies compared on any metrics of the wide panel, for one year and as yearly trends."""
+    b = book(spark, data_dir)
+    return explore.chosen_metrics(b.wide, b.universe, metrics, year)
+
+
+def implied_valuation_table(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Implied valuations of every company as display text."""
+    return reports.implied_valuation_table(implied_valuation_all(spark, data_dir, year))
+
+
+def peer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's rank in its peer group on every metric and year, and its rank of the year before."""
+    b = book(spark, data_dir)
+    return rankings.peer_rankings(b.wide, b.universe)
+
+
+def upside_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether companies that looked cheap at peer multiples went on to earn more."""
+    b = book(spark, data_dir)
+    return rankings.upside_backtest(peers.implied_valuation_history(b.wide, b.universe), b.wide)
+
+
+def daily_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market values and multiples of every company on every trading day."""
+    b = book(spark, data_dir)
+    return daily.daily_multiples(b.panel, b.cutoffs, b.current_prices, b.universe)
+
+
+def panel_changes(spark: SparkSession, data_dir: str, since: str = "2025-12-31 00:00:00+00:00") -> DataFrame:
+    """Measures and ratios that pulls after `since` have changed, with their old and new values."""
+    b = book(spark, data_dir)
+    landed = F.col("pulled_at") <= F.lit(since).cast("timestamp")
+    old = PeerBook.from_frames(
+        spark, firms=b.firms, statements=b.statements.filter(landed), prices=b.prices.filter(landed)
+    )
+    return changes.panel_changes(old.wide_plan, b.wide_plan)
+
+
+def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Rebuild the whole benchmark from one state of the feeds and count what was published.
+
+    The datasets lie under `benchmark` in the output folder, the two extracts
+    as CSV; each replaces its last version. All come from one stored wide
+    panel and one copy of the small feeds, so feeds that land meanwhile
+    cannot make them disagree.
+    """
+    landed = book(spark, data_dir)
+    b = PeerBook.from_frames(
+        spark,
+        firms=materialize(landed.firms, "firms"),
+        betas=materialize(landed.betas, "betas"),
+        statements=landed.statements,
+        prices=landed.prices,
+    )
+    wide, names = b.wide, b.universe
+    scores = explore.outlier_scores(wide)
+    tables = {
+        "financial_panel": wide.select(*FINANCIAL_COLUMNS),
+        "ratio_panel": b.ratios,
+        **{name: explore.comparison(wide, names, metrics, year) for name, metrics in explore.ANALYSES.items()},
+        "ratio_correlation": explore.ratio_correlation(b.ratios),
+        "outlier_scores": scores,
+        "flagged_outliers": explore.flagged_outliers(scores),
+        "operating_comparison": peers.operating_comparison(wide, names, year),
+        "valuation_comparison": peers.valuation_comparison(wide, names, year),
+        "peer_statistics_all": peers.peer_statistics_all(wide, names, year),
+        "implied_valuation_all": peers.implied_valuation_all(wide, names, year),
+        "risk_scorecard": risk.risk_scorecard(b.ratios, b.current_betas, names, year),
+        "export_financials": reports.financials_extract(wide, names),
+        "export_ratios": reports.ratios_extract(b.ratios, names),
+    }
+    counted = None
+    for name, table in tables.items():
+        path = output_dir(spark, posixpath.join("benchmark", name))
+        if name.startswith("export_"):
+            write_csv_extract(table, path)
+            stored = read_csv_extract(spark, path, table.schema)
+        else:
+            table.write.mode("overwrite").parquet(path)
+            stored = spark.read.schema(table.schema).parquet(path)
+        companies = F.count_distinct("Ticker") if "Ticker" in stored.columns else F.lit(None).cast("long")
+        row = stored.agg(F.count(F.lit(1)).alias("rows"), companies.alias("companies"))
+        row = row.select(F.lit(name).alias("dataset"), "rows", "companies")
+        counted = row if counted is None else counted.union(row)
+    return counted
+
+
 def peer_summary(
     spark: SparkSession, data_dir: str, subject: str = DEFAULT_SUBJECT, year: int | None = None
 ) -> DataFrame:

@@ -61,9 +61,13 @@ def _small_table(df: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table) if rows <= broadcast_row_limit(df.sparkSession) else table
 
 
-def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """keys, value, pos: 1-based position of each non-null value within its group, ascending."""
-    ordered = values.orderBy(*keys, value).select(
+def _positions(values: DataFrame, keys: Sequence[str], value: str, member: str) -> DataFrame:
+    """keys, value, pos, n: 1-based position of each non-null value within its group, ascending, and the group's size.
+
+    Members with equal values are sorted by their hash, so that the sort can
+    deal even a group of nothing but equal values out to many tasks.
+    """
+    ordered = values.orderBy(*keys, value, F.xxhash64(member)).select(
         *keys,
         value,
         F.spark_partition_id().alias("__part"),
@@ -79,25 +83,44 @@ def _positions(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     numbered = ordered.join(F.broadcast(offsets), "__part").select(
         *keys, value, (F.col("__offset") + local + F.lit(1)).alias("__global")
     )
-    starts = _small_table(numbered.groupBy(*keys).agg(F.min("__global").alias("__start")), "group_starts")
-    return _join_null_safe(numbered, starts, keys, "inner").select(
-        *keys, value, (F.col("__global") - F.col("__start") + F.lit(1)).alias("pos")
+    starts = numbered.groupBy(*keys).agg(F.min("__global").alias("__start"), F.count(F.lit(1)).alias("n"))
+    return _join_null_safe(numbered, _small_table(starts, "group_starts"), keys, "inner").select(
+        *keys, value, (F.col("__global") - F.col("__start") + F.lit(1)).alias("pos"), "n"
+    )
+
+
+def ranked(values: DataFrame, keys: Sequence[str], value: str, member: str) -> DataFrame:
+    """The rows that have a value, with n, first and last.
+
+    n is the number of values in the row's group; equal values take the
+    ascending positions `first` to `last` there. Ranks of any kind follow:
+    `first` counts from the lowest, n - last + 1 from the highest, and
+    (first + last) / 2 is the mean rank of ties.
+    """
+    keys = list(keys)
+    present = values.filter(F.col(value).isNotNull())
+    places = _positions(present.select(*keys, value, member), keys, value, member)
+    ties = places.groupBy(*keys, value).agg(
+        F.first("n").alias("n"), F.min("pos").alias("first"), F.max("pos").alias("last")
     )
+    return _join_null_safe(present, ties, [*keys, value], "inner")
 
 
 def order_statistics(
     values: DataFrame,
     keys: Sequence[str],
     value: str,
+    member: str,
     wanted: Callable[[Column], Column],
 ) -> DataFrame:
     """Per group: n, exact sum, min, max and `at`, a map from position to value.
 
-    `wanted(n)` returns an array<int> of the positions to fetch for a group of
-    n non-null values; positions outside 1..n are ignored.
+    `member` names whose value it is. `wanted(n)` returns an array<int> of the
+    positions to fetch for a group of n non-null values; positions outside
+    1..n are ignored.
     """
     keys = list(keys)
-    present = values.filter(F.col(value).isNotNull()).select(*keys, value)
+    present = values.filter(F.col(value).isNotNull()).select(*keys, value, member)
     stats = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         exact_sum(F.col(value)).alias("total"),
@@ -120,7 +143,7 @@ def order_statistics(
         (F.col("pos") >= 1) & (F.col("pos") <= F.col("n"))
     ).drop("n")
     picked = (
-        _join_null_safe(_positions(present, keys, value), asks, keys + ["pos"], "left_semi")
+        _join_null_safe(_positions(present, keys, value, member), asks, keys + ["pos"], "left_semi")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("pos", value))).alias("at"))
     )
@@ -139,9 +162,9 @@ def median_from(at: Column, n: Column) -> Column:
     return F.when(n > 0, (lo + hi) / F.lit(2.0))
 
 
-def group_summary(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def group_summary(values: DataFrame, keys: Sequence[str], value: str, member: str) -> DataFrame:
     """keys, n, median, mean, high, low over the non-null values of each group (exact)."""
-    stats = order_statistics(values, keys, value, middle_positions)
+    stats = order_statistics(values, keys, value, member, middle_positions)
     return stats.select(
         *keys,
         "n",
@@ -173,7 +196,7 @@ def leave_one_out(
     Group columns are compared null-safely, so a null group is a group.
     """
     group = list(group)
-    stats = order_statistics(members, group, value, _loo_positions)
+    stats = order_statistics(members, group, value, member, _loo_positions)
     s = stats.select(*[F.col(g).alias(f"__g_{g}") for g in group], "n", "total", "total_exact", "at", "low", "high")
     cond = None
     for g in group:

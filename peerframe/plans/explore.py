@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,27 @@ def comparison(wide: DataFrame, universe: Universe, metrics: list[str], year: in
     return display_name(snap, universe).select("Ticker", "Company", *metrics).orderBy("Company", "Ticker")
 
 
+CHOSEN_METRICS = ("Revenue", "Net_Margin", "ROE", "FCF_Conversion", "PE", "Revenue_Growth")
+
+
+def chosen_metrics(
+    wide: DataFrame, universe: Universe, metrics: Sequence[str] = CHOSEN_METRICS, year: int | None = None
+) -> DataFrame:
+    """Any metrics side by side: a `comparison` of one year (default: latest; 4 dp) and the `trend` over all years.
+
+    Names match exactly; a repeated one counts once and an unknown one is an error.
+    """
+    metrics = list(dict.fromkeys(metrics))
+    if unknown := [m for m in metrics if m not in WIDE_NUMERIC]:
+        raise ValueError(f"no such metrics: {', '.join(map(str, unknown))}")
+    if not metrics:
+        raise ValueError("name at least one metric")
+    trend = wide.select("Ticker", "Year", *metrics).unpivot(["Ticker", "Year"], metrics, "metric", "value")
+    compared = trend.filter(year_filter(wide, year)).withColumn("value", round_half_even(F.col("value"), 4))
+    both = compared.withColumn("view", F.lit("comparison")).union(trend.withColumn("view", F.lit("trend")))
+    return display_name(both, universe).select("view", "metric", "Ticker", "Company", "Year", "value")
+
+
 def ratio_correlation(ratios: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Pearson correlation of each ordered pair of ratios over rows where both are present.
 
@@ -84,34 +107,37 @@ def ratio_correlation(ratios: DataFrame, metrics: list[str] | None = None) -> Da
     )
 
 
-def yearly_zscores(wide: DataFrame, columns: list[str] | None = None, tolerance: float = 1e-6) -> DataFrame:
-    """Ticker, Year and z_<column> for each numeric column, standardised within each Year.
+def with_zscores(wide: DataFrame, columns: list[str], tolerance: float = 1e-6) -> DataFrame:
+    """The panel with z_<column> for each of the columns, standardised within each Year.
 
     Per-year means and sample deviations are one grouped aggregate (one row
     per year, broadcast) joined back on Year, so no window puts a whole year
     on one task. z is 0 when the deviation is at most `tolerance`.
     """
-    columns = columns or WIDE_NUMERIC
     stats = wide.groupBy("Year").agg(
         *[F.avg(c).alias(f"__mu_{c}") for c in columns],
         *[F.stddev_samp(c).alias(f"__sd_{c}") for c in columns],
     )
     # One row per calendar year: the row count is bounded by the calendar, not the data.
-    joined = wide.select("Ticker", "Year", *columns).join(F.broadcast(stats), "Year")
+    joined = wide.join(F.broadcast(stats), "Year")
     zs = []
     for c in columns:
         x, mu, sd = F.col(c), F.col(f"__mu_{c}"), F.col(f"__sd_{c}")
         z = F.when(x.isNotNull(), F.when(sd > tolerance, (x - mu) / sd).otherwise(F.lit(0.0)))
         zs.append(z.alias(f"z_{c}"))
-    return joined.select("Ticker", "Year", *zs)
+    return joined.select(*wide.columns, *zs)
+
+
+def yearly_zscores(wide: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Ticker, Year and z_<column> for each numeric column, standardised within each Year."""
+    columns = columns or WIDE_NUMERIC
+    return with_zscores(wide, columns).select("Ticker", "Year", *(f"z_{c}" for c in columns))
 
 
 def outlier_scores(wide: DataFrame, threshold: float = 2.5) -> DataFrame:
     """The wide panel plus outlier_flag (any |z| above threshold) and outlier_score (largest |z|, 2 dp)."""
-    z = yearly_zscores(wide)
-    zcols = [F.abs(F.col(f"z_{c}")) for c in WIDE_NUMERIC]
-    largest = F.greatest(*zcols)
-    return wide.join(z, ["Ticker", "Year"]).select(
+    largest = F.greatest(*(F.abs(F.col(f"z_{c}")) for c in WIDE_NUMERIC))
+    return with_zscores(wide, WIDE_NUMERIC).select(
         *WIDE_COLUMNS,
         F.coalesce(largest > F.lit(threshold), F.lit(False)).alias("outlier_flag"),
         round_half_even(largest, 2).alias("outlier_score"),

@@ -193,7 +193,7 @@ def ratio_members(wide: DataFrame, universe: Universe) -> DataFrame:
 
 def peer_group_benchmarks(wide: DataFrame, universe: Universe) -> DataFrame:
     """Exact median, mean, high and low of every ratio per peer group and year (unrounded)."""
-    summary = group_summary(ratio_members(wide, universe), ["peer_group", "Year", "metric"], "value")
+    summary = group_summary(ratio_members(wide, universe), ["peer_group", "Year", "metric"], "value", "Ticker")
     return summary.select("peer_group", "Year", "metric", "n", "median", "mean", "high", "low")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerframe.functions.text import (
@@ -25,21 +25,33 @@ MULTIPLE_2DP = ["FCF_Conversion", "NetDebtToEBITDA"]
 MULTIPLE_1DP = ["InterestCoverage"]
 
 
+def format_metric(name: str) -> Column:
+    """A comparison column as display text: percent (1 dp), multiples with x, plain 2 dp otherwise."""
+    x = F.col(name)
+    if name in PERCENT_COLUMNS:
+        return format_percent(x, 1).alias(name)
+    if name in MULTIPLE_2DP:
+        return format_multiple(x, 2).alias(name)
+    if name in MULTIPLE_1DP:
+        return format_multiple(x, 1).alias(name)
+    return format_fixed(x, 2).alias(name)
+
+
 def format_metrics(comparison: DataFrame) -> DataFrame:
-    """Comparison numbers as display strings: percent (1 dp), multiples with x, plain 2 dp otherwise."""
-    cols = []
-    for name in COMPARISON_METRICS:
-        x = F.col(name)
-        if name in PERCENT_COLUMNS:
-            s = format_percent(x, 1)
-        elif name in MULTIPLE_2DP:
-            s = format_multiple(x, 2)
-        elif name in MULTIPLE_1DP:
-            s = format_multiple(x, 1)
-        else:
-            s = format_fixed(x, 2)
-        cols.append(s.alias(name))
-    return comparison.select("Ticker", *cols)
+    """Comparison numbers as display strings (see `format_metric`)."""
+    return comparison.select("Ticker", *map(format_metric, COMPARISON_METRICS))
+
+
+def implied_valuation_table(valuations: DataFrame) -> DataFrame:
+    """Implied valuations as display text: multiples with x (1 dp), prices with $ (2 dp), upside in percent (1 dp)."""
+    c = F.col
+    return valuations.select(
+        "Ticker",
+        "Multiple",
+        *(format_multiple(c(m), 1).alias(m) for m in ("Peer_Median", "Peer_Mean")),
+        *(F.concat(F.lit("$"), format_fixed(c(p), 2)).alias(p) for p in ("Implied_Price", "Current_Price")),
+        format_percent(c("Upside"), 1).alias("Upside"),
+    )
 
 
 def parse_metrics(display: DataFrame) -> DataFrame:
@@ -149,16 +161,6 @@ SEPARATOR_CELL = "—"
 SUMMARY_STATS = ["Median", "Mean", "High", "Low"]
 
 
-def _format_column(name: str, x):
-    if name in PERCENT_COLUMNS:
-        return format_percent(x, 1)
-    if name in MULTIPLE_2DP:
-        return format_multiple(x, 2)
-    if name in MULTIPLE_1DP:
-        return format_multiple(x, 1)
-    return format_fixed(x, 2)
-
-
 def peer_summary(wide: DataFrame, universe: Universe, subject: str = "VQXN", year: int | None = None) -> DataFrame:
     """The comparison display table of a subject's peer group with peer statistics appended.
 
@@ -179,7 +181,7 @@ def peer_summary(wide: DataFrame, universe: Universe, subject: str = "VQXN", yea
         "Ticker",
         "peer_group",
         F.coalesce(F.col("Company"), F.col("Ticker")).alias("label"),
-        *[_format_column(c, F.col(c)).alias(c) for c in COMPARISON_METRICS],
+        *map(format_metric, COMPARISON_METRICS),
     )
     parsed = shown.select(
         "Ticker", "peer_group", *[parse_trimmed_metric(strip_space(F.col(c))).alias(c) for c in COMPARISON_METRICS]
@@ -212,6 +214,6 @@ def peer_summary(wide: DataFrame, universe: Universe, subject: str = "VQXN", yea
         order.alias("stat_order"),
         F.col("stat").alias("label"),
         F.lit(None).cast("string").alias("Ticker"),
-        *[_format_column(c, F.col(c)).alias(c) for c in cols],
+        *map(format_metric, cols),
     )
     return companies.unionByName(separator).unionByName(summary)

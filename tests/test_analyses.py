@@ -75,9 +75,9 @@ def test_leave_one_out_equals_brute_force(spark):
 
 
 def test_group_summary_median(spark):
-    rows = [(g, float(v)) for g, vs in {"x": [5, 1, 3], "y": [4, 1, 2, 3], None: [7]}.items() for v in vs]
-    df = spark.createDataFrame(rows, "grp string, v double")
-    got = {r.grp: (r.n, r.median, r.mean, r.high, r.low) for r in group_summary(df, ["grp"], "v").collect()}
+    rows = [(g, float(v), str(v)) for g, vs in {"x": [5, 1, 3], "y": [4, 1, 2, 3], None: [7]}.items() for v in vs]
+    df = spark.createDataFrame(rows, "grp string, v double, member string")
+    got = {r.grp: (r.n, r.median, r.mean, r.high, r.low) for r in group_summary(df, ["grp"], "v", "member").collect()}
     assert got == {"x": (3, 3.0, 3.0, 5.0, 1.0), "y": (4, 2.5, 2.5, 4.0, 1.0), None: (1, 7.0, 7.0, 7.0, 7.0)}
 
 
