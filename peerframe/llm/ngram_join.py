@@ -169,12 +169,34 @@ def whole_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
 
 
 def bit_map(own: np.ndarray) -> bytes:
-    """A bit for each of 64 * BIT_WORDS hash slots, set if the set has a member there."""
-    bits = np.zeros(64 * BIT_WORDS, bool)
-    bits[(own % np.uint64(len(bits))).astype(np.int64)] = True
+    """A bit for each hash slot, set if the set has a member there.
+
+    There are 64 * BIT_WORDS slots, doubled until each member has at least
+    four, so that the maps of long texts tell them apart as well.
+    """
+    size = 64 * BIT_WORDS
+    while size < 4 * len(own):
+        size *= 2
+    bits = np.zeros(size, bool)
+    bits[(own % np.uint64(size)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def fold(bits: bytes, size: int = 8 * BIT_WORDS) -> bytes:
+    """The bit map of the same set with fewer slots, `size` bytes of them."""
+    if len(bits) == size:
+        return bits
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), axis=0).tobytes()
+
+
+def differing_bits(x: list[bytes], y: list[bytes]) -> np.ndarray:
+    """For each pair of bit maps, in how many slots they differ once the larger is folded to the smaller."""
+    sizes = [min(len(a), len(b)) for a, b in zip(x, y, strict=True)]
+    a, b = (np.frombuffer(b"".join(map(fold, maps, sizes)), np.uint64) for maps in (x, y))
+    total = np.append(0, np.cumsum(np.bitwise_count(a ^ b), dtype=np.int64))
+    return np.diff(total[np.append(0, np.cumsum(sizes, dtype=np.int64) // 8)])
+
+
 def can_reach(members: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
     """Whether two sets of so many members in all, whose bit maps differ in so many bits, can reach the similarity.
 
@@ -189,8 +211,7 @@ def promising(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BIT_WORDS) for c in ("x", "y"))
-            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            differ = differing_bits(batch["x"].to_pylist(), batch["y"].to_pylist())
             keep = can_reach(batch["n"].to_numpy() + batch["m"].to_numpy(), differ, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
@@ -216,7 +237,7 @@ def all_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        bits = np.stack([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["bits"].combine_chunks()])
+        bits = np.stack([np.frombuffer(fold(x), np.uint64) for x in rows["bits"].to_pylist()])
         node, n, label, block = (rows[c].to_numpy() for c in ("node", "n", "label", "block"))
         x, y = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
         differ = np.zeros((len(x), len(y)), np.uint16)

@@ -60,6 +60,23 @@ def test_near_duplicates_match_brute_force(docs, none, rows):
     assert ngram_join.near_duplicates(none).count() == 0
 
 
+def test_bit_maps_never_rule_out_similar_sets():
+    rng = np.random.default_rng(7)
+    pairs = []
+    for n in (1, 30, 500, 520, 5000, 40000):
+        for share in (0.5, 0.8, 0.95, 1.0):
+            own = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            kept = own[: max(1, int(n * share))]
+            pairs.append((ngram_join.distinct(own), ngram_join.distinct(kept)))
+    differ = ngram_join.differing_bits(*([ngram_join.bit_map(p[i]) for p in pairs] for i in (0, 1)))
+    for (x, y), d in zip(pairs, differ.tolist(), strict=True):
+        assert d <= len(np.setxor1d(x, y))
+        assert ngram_join.can_reach(len(x) + len(y), d, 80) or len(y) < 0.8 * len(x)
+    # Half a long text is told apart from the whole.
+    assert not ngram_join.can_reach(60000, differ[-4], 80)
+    assert len(ngram_join.differing_bits([], [])) == 0
+
+
 def test_token_files_round_trip(docs, none, rows):
     from tokenizers import Tokenizer
 
