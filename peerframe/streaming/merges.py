@@ -11,6 +11,7 @@ used: late rows are never dropped, and no per-key state is held in memory.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ from peerframe.operators.dimension import Universe
 from peerframe.schemas import PRICES, STATEMENTS
 from peerframe.sources.statements import CURRENT_COLUMNS, STATEMENT_KEY, latest_per_key, validated
 from peerframe.session import materialize
-from peerframe.streaming.tables import read_log, write_batch
+from peerframe.streaming.tables import compact, read_log, write_batch
+
+# Micro-batches between two compactions of a log. Each rewrites the current table once.
+COMPACT_EVERY = 50
 
 PRICE_LOG = StructType(
     [
@@ -73,7 +77,21 @@ def reduce_prices(rows: DataFrame) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, max_files: int | None) -> StreamingQuery:
+def reduce_buckets(rows: DataFrame) -> DataFrame:
+    """Latest price per (Ticker, Year) bucket."""
+    return rows.groupBy("Ticker", "Year").agg(F.max("p").alias("p"))
+
+
+def _fold(
+    rows: DataFrame, log: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame], batch_id: int, compact_every: int
+) -> None:
+    """Write a micro-batch's reduced rows to the log, and compact the log after every `compact_every` batches."""
+    write_batch(rows, log, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        compact(rows.sparkSession, log, schema, reduce, batch_id)
+
+
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
@@ -91,16 +109,20 @@ def _read_stream(spark: SparkSession, source: str, schema: StructType, max_files
 
 # Prices --------------------------------------------------------------------
 def start_price_merge(
-    spark: SparkSession, source: str, state_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that folds price pull files from `source` into the current price log."""
     log = posixpath.join(state_dir, "prices_log")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce_prices(batch), log, batch_id)
+        _fold(reduce_prices(batch), log, PRICE_LOG, reduce_prices, batch_id, compact_every)
 
     stream = _read_stream(spark, source, PRICES, max_files)
-    return _start(stream, upsert, posixpath.join(state_dir, "prices_checkpoint"), max_files)
+    return _start(stream, upsert, posixpath.join(state_dir, "prices_checkpoint"))
 
 
 def current_price_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -111,9 +133,16 @@ def current_price_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Statements ----------------------------------------------------------------
 def start_statement_merge(
-    spark: SparkSession, source: str, state_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the stream that validates statement pull files, quarantines bad rows and merges the rest."""
+    """Start the stream that validates statement pull files, quarantines bad rows and merges the rest.
+
+    The quarantine is an append-only record of bad rows and is not compacted.
+    """
     current_log = posixpath.join(state_dir, "statements_log")
     quarantine_log = posixpath.join(state_dir, "quarantine_log")
 
@@ -125,12 +154,12 @@ def start_statement_merge(
             good = checked.filter(F.col("reason").isNull()).select(
                 *STATEMENT_KEY, F.col("number").alias("value"), "pulled_at", "pull_id"
             )
-            write_batch(latest_per_key(good), current_log, batch_id)
+            _fold(latest_per_key(good), current_log, STATEMENT_LOG, latest_per_key, batch_id, compact_every)
         finally:
             checked.unpersist()
 
     stream = _read_stream(spark, source, STATEMENTS, max_files)
-    return _start(stream, upsert, posixpath.join(state_dir, "statements_checkpoint"), max_files)
+    return _start(stream, upsert, posixpath.join(state_dir, "statements_checkpoint"))
 
 
 def current_statement_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -152,6 +181,7 @@ def start_close_merge(
     span: DataFrame,
     universe: Universe,
     max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that folds price pulls into per-(ticker, fiscal year) latest-price buckets.
 
@@ -163,10 +193,10 @@ def start_close_merge(
     log = posixpath.join(state_dir, "buckets_log")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(close_buckets(batch, windows, universe), log, batch_id)
+        _fold(close_buckets(batch, windows, universe), log, BUCKET_LOG, reduce_buckets, batch_id, compact_every)
 
     stream = _read_stream(spark, source, PRICES, max_files)
-    return _start(stream, upsert, posixpath.join(state_dir, "closes_checkpoint"), max_files)
+    return _start(stream, upsert, posixpath.join(state_dir, "closes_checkpoint"))
 
 
 def current_closes(spark: SparkSession, state_dir: str, cutoffs: DataFrame) -> DataFrame:
