@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,30 +26,49 @@ INLINE = frozenset(
     " sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Containers, and words in their class, id or role, that tell what they hold.
+# Elements and roles that are boilerplate with all they hold.
+ASIDE = frozenset("nav aside footer dialog menu menubar navigation complementary contentinfo search banner".split())
+# Containers, and words in their class or id, that tell what they hold.
 CONTENT = frozenset("article main articlebody post entry story".split())
 BOILERPLATE = frozenset(
     "nav aside footer form dialog menu menubar navigation navbar sidebar complementary contentinfo search breadcrumb"
     " breadcrumbs pagination pager ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies"
     " consent notice notices alert popup modal overlay newsletter subscribe signup login share sharing social related"
-    " recommended widget comment comments respond disqus copyright".split()
+    " recommended widget copyright".split()
 )
+# Readers write prose too, so that prose says little against these words.
+READERS = frozenset("comment comments respond disqus".split())
 # These hold the title of an article when they stand inside one.
 HEADERS = frozenset("header masthead".split())
 
 TOLD = 9.0
+UNSEEN = -2 * TOLD
+DOUBT = 4.0
 SAME_CONTAINER = 1.5
 ADJACENT = 0.2
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 _WORDS = re.compile(r"[a-z]+")
+# Names such as with-sidebar tell what stands beside the text.
+_BESIDE = re.compile(r"(?:has|with|without|no)[-_]")
+
+
+@dataclass
+class Container:
+    """What an element and those around it say: told by elements and roles, doubts by names in class and id."""
+
+    parent: Container | None = None
+    told: float = 0.0
+    content: bool = False
+    doubts: tuple[str, ...] = ()
+    around: frozenset[str] = frozenset()
 
 
 @dataclass
 class Block:
-    container: int
-    told: float
+    place: Container
+    container: Container
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -57,33 +76,42 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def told_by(name: str, attributes: str, inside: float) -> float:
-    """What a container says about its text: TOLD for content, -TOLD for boilerplate, else what is said around it."""
-    marks = {name}
+def described(name: str, attributes: str, parent: Container) -> Container:
+    """The container that an element with these attributes opens."""
+    content, aside, doubts = name in CONTENT, name in ASIDE, ["form"] if name == "form" else []
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and "display:none" in value.replace(" ", "")):
-            return -TOLD
-        if key in ("class", "id", "role"):
-            marks.update(_WORDS.findall(value))
-    if marks & BOILERPLATE or inside < 0:
-        return -TOLD
-    if marks & HEADERS:
-        return inside or -TOLD
-    return TOLD if marks & CONTENT else inside
+            return Container(parent, UNSEEN, around=parent.around)
+        if key == "role":
+            aside, content = aside or value in ASIDE, content or value in CONTENT
+        elif key in ("class", "id") and name not in ("html", "body"):
+            for part in value.split():
+                words = set(_WORDS.findall(part))
+                if _BESIDE.match(part):
+                    continue
+                if words & (BOILERPLATE | READERS) or (words & HEADERS and not words & CONTENT):
+                    doubts.append(part)
+                elif words & CONTENT:
+                    content = True
+    told = UNSEEN if parent.told == UNSEEN else TOLD if name == "main" else -TOLD if aside or parent.told < 0 else 0.0
+    if name == "header":
+        doubts.append(name)
+    around = parent.around.union(doubts) if doubts else parent.around
+    return Container(parent, told, content, tuple(doubts), around)
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks in page order. Elements that are never closed end with their parent."""
     found: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    n_containers, links, at, current = 1, 0, 0, None
+    stack = [("", Container())]
+    links, at, current = 0, 0, None
 
     def add(text: str) -> None:
         nonlocal current
         if text:
             if current is None:
-                current = Block(stack[-1][1], stack[-1][2])
+                current = Block(stack[-1][1], stack[-1][1])
                 found.append(current)
             current.parts.append(text)
             current.link_chars += len(text) if links else 0
@@ -108,26 +136,54 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] == name:
                     del stack[i:]
                     break
-        elif name not in VOID and name != "p":
-            told = told_by(name, match[3], stack[-1][2])
-            stack.append((name, n_containers, told))
-            n_containers += 1
-        elif name == "p" and match[3] and (told := told_by(name, match[3], stack[-1][2])) != stack[-1][2]:
-            current = Block(stack[-1][1], told)
-            found.append(current)
+        elif name not in VOID:
+            container = described(name, match[3], stack[-1][1])
+            if name != "p":
+                stack.append((name, container))
+            elif container.doubts or container.content or container.told != stack[-1][1].told:
+                current = Block(stack[-1][1], container)
+                found.append(current)
     add(page[at:])
     return found
 
 
-def lean(block: Block, text: str) -> float:
-    """How much the classifier leans to content: what containers tell, else length, sentences and links."""
-    if block.told:
-        return block.told
+def prose(block: Block, text: str) -> float:
+    """How much a text by itself leans to content: its length, sentences and links."""
     words = text.count(" ") + 1
     sentence = text[-1:] in ".!?…\"'”»"
     return min(words, 40) / 8 - 1.0 + (1.0 if sentence else -0.5) - 6 * block.link_chars / max(1, len(text))
 
 
+def layout_names(pairs: list[tuple[Block, str]]) -> set[str]:
+    """Doubtful names that hold most of the page's prose: they tell how the page is laid out, not what they hold."""
+    total, under = 0.0, defaultdict(float)
+    for block, text in pairs:
+        if block.container.told >= 0 and (weight := prose(block, text)) > 0:
+            total += weight
+            for name in block.container.around:
+                under[name] += weight
+    return {n for n, w in under.items() if w >= DOUBT and w >= total * (0.9 if READERS & set(_WORDS.findall(n)) else 0.5)}
+
+
+def told_by(container: Container, layout: set[str], known: dict[int, float]) -> float:
+    """What containers say about their text: TOLD for content, -TOLD for boilerplate, -DOUBT if a name hints at it."""
+    if container.told or container.parent is None:
+        return container.told
+    if id(container) not in known:
+        said = told_by(container.parent, layout, known)
+        doubts = [set(_WORDS.findall(d)) for d in container.doubts if d not in layout]
+        if said > 0:
+            doubts = [d for d in doubts if d & (BOILERPLATE | READERS)]
+        if any(d & READERS or d == {"header"} for d in doubts):
+            said = -TOLD
+        elif doubts:
+            said = 0.0 if container.content and said >= 0 else min(said, -DOUBT)
+        elif container.content and said > -TOLD:
+            said = TOLD if said >= 0 else 0.0
+        known[id(container)] = said
+    return known[id(container)]
+
+
 def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """For each node whether it lies on the content side of the minimum cut.
 
@@ -193,10 +249,14 @@ def main_text(page: str | None) -> str:
     for i, (block, _) in enumerate(pairs):
         if i:
             edges.append((i - 1, i, ADJACENT))
-        if block.container in last:
-            edges.append((last[block.container], i, SAME_CONTAINER))
-        last[block.container] = i
-    kept = minimum_cut([lean(*p) for p in pairs], edges)
+        if id(block.place) in last:
+            edges.append((last[id(block.place)], i, SAME_CONTAINER))
+        last[id(block.place)] = i
+    layout, known, leans = layout_names(pairs), {}, []
+    for block, text in pairs:
+        told = told_by(block.container, layout, known)
+        leans.append(told if abs(told) >= TOLD else told + prose(block, text))
+    kept = minimum_cut(leans, edges)
     return " ".join(text for (_, text), keep in zip(pairs, kept, strict=True) if keep)
 
 

@@ -182,6 +182,29 @@ def test_main_text_by_minimum_cut():
         assert cost([int(s) for s in maintext.minimum_cut(leans, edges)]) == pytest.approx(best)
 
 
+SENTENCE = "This sentence of the article has a good many words, so that it reads like prose and ends well."
+ARTICLE = f"<h1>Title</h1><p>{SENTENCE}</p><p>Short one.</p><p>{SENTENCE} {SENTENCE}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='right-sidebar'><article>{}</article>{}",
+        "<body><div class='content with-sidebar'><div>{}</div></div>{}",
+        "<body><div class='sidebar-layout'><div>{}</div>{}</div>",
+        "<body><article class='post has-related'>{}</article>{}",
+        "<body><article class='post related'>{}</article>{}",
+        "<body><form id='page'><div>{}</div>{}</form>",
+        "<body class='sidebar'><main>{}</main>{}",
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    beside = f"""<div class="sidebar"><a href=/x>Link</a><p>Sign up now.</p></div><div id="comments"><p>Reader: {SENTENCE}</p></div>
+    <div class="share">Share this</div><footer>Imprint</footer>"""
+    text = maintext.main_text(page.format(ARTICLE, beside))
+    assert text.removeprefix("Title ") == f"{SENTENCE} Short one. {SENTENCE} {SENTENCE}"
+
+
 def test_archives_round_trip(spark):
     big = "<p>ä</p>" * 30000
     rows = [(1, "http://a b", big), (2, None, big), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n"), (5, "u", "other")]
