@@ -19,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose text is never shown as part of the page, and those that do not break a line of text.
-HIDDEN = frozenset("script style noscript template title iframe object svg textarea select button".split())
+# Elements whose text is never shown as part of the page: the first run to their end tag whatever they hold.
+RAW = frozenset("script style title textarea iframe".split())
+HIDDEN = frozenset("noscript template object svg select button".split())
+# A drawing or a list of choices cannot hold these: they end one that was left open.
+FLOW = frozenset("p div article main section h1 h2 h3 h4 h5 h6 ul ol table blockquote".split())
+# Elements that do not break a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub"
     " sup time tt u var wbr".split()
@@ -105,11 +109,12 @@ def blocks(page: str) -> list[Block]:
     """Text blocks in page order. Elements that are never closed end with their parent."""
     found: list[Block] = []
     stack = [("", Container())]
-    links, at, current = 0, 0, None
+    # Where in the stack the outermost hidden element stands; 0 if none is open.
+    links, at, current, hidden = 0, 0, None, 0
 
     def add(text: str) -> None:
         nonlocal current
-        if text:
+        if text and not hidden:
             if current is None:
                 current = Block(stack[-1][1], stack[-1][1])
                 found.append(current)
@@ -122,10 +127,33 @@ def blocks(page: str) -> list[Block]:
         if not match[2]:
             continue
         name, closing = match[2].lower(), match[1]
-        if name in HIDDEN and not closing:
+        if name in RAW and not closing and not (hidden and match[3].endswith("/")):
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if hidden and not closing:
+            inner = [element for element, _ in stack[hidden:]]
+            if name in FLOW and inner[0] in ("svg", "select") and "foreignobject" not in inner:
+                del stack[hidden:]
+                hidden = 0
+            elif name == inner[0] and name in ("select", "button"):
+                continue
+        if (hidden or name in HIDDEN) and not closing:
+            if name not in VOID and not match[3].endswith("/"):
+                hidden = hidden or len(stack)
+                stack.append((name, stack[-1][1]))
+            continue
+        if hidden and closing:
+            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            if opened >= hidden:
+                del stack[opened:]
+                hidden = hidden if len(stack) > hidden else 0
+                continue
+            # Paragraphs and inline elements outside are not on the stack; they too are parents that end here.
+            if not opened and name != "p" and (name in VOID or name not in INLINE):
+                continue
+            del stack[hidden:]
+            hidden = 0
         if name == "a":
             links = 0 if closing else 1
         if name in INLINE:

@@ -205,6 +205,28 @@ def test_names_of_wrappers_do_not_hide_the_article(page):
     assert text.removeprefix("Title ") == f"{SENTENCE} Short one. {SENTENCE} {SENTENCE}"
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        "<svg class=icon />",
+        "<svg viewBox='0 0 1 1'><path d='M0 0'/><title>Icon</title></svg>",
+        "<svg><path d='M0 0'>",
+        "<div><select><option>One</div>",
+        "<div><button>Menu</div>",
+        "<div><object data=x>Film</div>",
+        "<p><button>Menu</p>",
+        "<a href=/><object>Film</a>",
+        "<template><div><p>Unseen</p></div></template>",
+        "<script>'<p>'</script>",
+    ],
+)
+def test_hidden_elements_end_where_they_should(hidden):
+    page = f"<body><article><p>{SENTENCE}</p>{hidden}<p>{SENTENCE}</p></article><svg></svg><select></select><button></button><object></object>"
+    assert maintext.main_text(page) == f"{SENTENCE} {SENTENCE}"
+    inside = f"<article><p>Before {'<svg />' if 'icon' in hidden else '<button>Menu</button>'} after.</p></article>"
+    assert maintext.main_text(inside) == "Before after."
+
+
 def test_archives_round_trip(spark):
     big = "<p>ä</p>" * 30000
     rows = [(1, "http://a b", big), (2, None, big), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n"), (5, "u", "other")]
