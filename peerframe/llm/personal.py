@@ -1,13 +1,15 @@
 """Personal data in texts: fixed patterns, and a conditional random field that finds more.
 
-The field labels words from their shapes. It learns from a small table of
-labelled sentences and is decoded by Viterbi over whole batches of lines.
+The field labels words from features that new words share with known ones, and
+from the words around them. It learns from a small table of labelled sentences
+and is decoded by Viterbi over whole batches of lines.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,7 +70,7 @@ def base_spans(text: str) -> list[Span]:
 
 # Made-up sentences that teach the field. Each word that belongs to personal data has its kind after a bar.
 SENTENCES = """
-call me on 555-0134|phone or write to anna dot meyer|email at example dot org
+call me on 555-0134|phone or write to me
 phone: (020)|phone 7946-0812|phone during office hours
 tel. 0171|phone 5550 199|phone ask for the manager
 you can reach us at 030-555-0192|phone every day
@@ -104,49 +106,134 @@ number +1|phone (269)|phone 555-0196|phone 4000123412341234|card the other
 write jo.bloggs(at)example.com|email or call
 ask sam(at)example.org|email or sam[at]example.org|email first
 his address is kim.lee[at]example.com|email they say
+please call 555-0161|phone. or write
+please ring 5550|phone 143|phone before noon
+my mobile is 0170|phone 555|phone 0182,|phone leave a message
+telephone 020.7946.0113.|phone Thank you
+phone (415)|phone 555-0126.|phone We are open
+call (0171)|phone 555|phone 01|phone 33|phone today
+you can call 212/555-0155|phone or 212-555-0156|phone at night
+fax: 0049|phone 30|phone 5550|phone 123|phone
+number is 2125550178|phone if you need me
+Rufen Sie 089/5550-123|phone an
+tél. 01|phone 99|phone 00|phone 12|phone 34|phone pour réserver
+teléfono 91|phone 555|phone 01|phone 47|phone por favor
+write to pat_at_example.org.|email Thanks
+contact max(at)mail.example.net,|email our clerk
+(ana[at]example.com)|email wrote this
+mail tom.ford(at)example(dot)com|email first
+ping ::1|ip and 2001:db8::5|ip again
+the address 2001:db8::a:1,|ip was blocked
+connect to [2001:db8::7]:443|ip with a browser
+route 2001:db8:5::/48|ip is announced. The host fd00::12:9.|ip is not
+in 1984 and 1985 there were 300 of them, in 2001 only 45.
+on 12/05/2021 at 09:15:30 the test took 3:25 minutes
+the years 1914-1918 and 1939-1945 are in part 2, pages 5-7.
+at 10:30, 12:45 and 18:00 the bus leaves from stop 3.
+ISBN 978-3-16-148410-0 costs 24.99 euros
+about 1,000,000 people live on 2,345.67 square km
+call 3 of them at 5 and write 20 lines on 4 pages
+he paid 250 000 dollars for 12 000 shares
+the call to main() at line 120 of file2.py failed with code 404.
+commit 3f2a9c1 and key a94a8fe5ccb19ba61c4c0873 are 40 bits
+article 5(1) and section 12(b) of law 2016/679
+room 101, floor 3, street 12345 and 90210 town
+std::array1::begin2 and a1:b2 are names, 16:9 is a ratio
+the population was 8419600 in 2020 and 7322564 in 1990
+results: 1 2 3 4 5 6 7 8 9 10
+orders at 555-0150|phone. Ask for Tom
+or 555-0177|phone. We answer
+print(10) and f(12, 3) and a[100]: done
+tickets 3333 to 4444 were sold in 2010, 2011 and 2012
+version 10.4.11 and build 20210417.3 (2021) work
 """
 
 
+_LABELLED = re.compile(rf"(.+)\|({'|'.join(KINDS)})(\W*)")
+_OUTER = ".,;:!?\"'<>*|…“”„«»#$%[]{}"
+_IPV6 = re.compile(r"\[?(?=[^:]*:[^:]*:)(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{0,4}(?:/\d+|\]:\d+)?", re.I)
+_SPELT = re.compile(r"\(?[\w.+-]+(?:\(at\)|\[at\]|_at_)[\w-]+(?:\.|\(dot\)|\[dot\]|_dot_)\w", re.I)
+_SIGNS = re.compile(r"[^\w\s]|_")
+
+
 def shape(word: str) -> str:
     """A word's shape: letters x, digits 9 with their number up to 4, other signs as they are."""
     plain = re.sub(r"[^\W\d_]+", "x", word)
     return re.sub(r"\d+", lambda m: "9" * min(len(m[0]), 4), plain)[:24]
 
 
+def features(word: str) -> list[str]:
+    """What a word has in common with others; the first is the word or shape itself, without outer punctuation."""
+    core = word.strip(_OUTER)
+    digits = sum(c.isdigit() for c in core)
+    if not digits and not _SPELT.match(core):
+        return ["word " + core.lower(), "plain", *(["stop"] if word[-1:] in ".;!?" else [])]
+    found = ["shape " + shape(core), f"digits {min(digits, 4) if digits < 5 else 5 + (digits > 6) + (digits > 9) + (digits > 12)}"]
+    address = _IPV6.fullmatch(word.strip(".,;!?\"'()<>"))
+    if address and ("::" in word or word.count(":") >= 7):
+        found.append("colons")
+    if _SPELT.match(core):
+        found.append("spelt")
+    if any(c.isalpha() for c in core):
+        found.append("letters")
+    found += ["has " + c for c in set(_SIGNS.findall(core))]
+    return found + (["stop"] if word[-1:] in ".,;!?" else [])
+
+
 class Field:
-    """Linear-chain conditional random field: weights of shapes at three places, and of label pairs."""
+    """Linear-chain conditional random field: weights of features at three places, and of label pairs.
+
+    Words and shapes that the sentences hold only once share one feature, so
+    that the weight of those never seen is learned as well.
+    """
 
     labels = ("", *KINDS)
 
-    def __init__(self, sentences: str = SENTENCES, rounds: int = 300, rate: float = 0.3) -> None:
+    def __init__(self, sentences: str = SENTENCES, rounds: int = 200, rate: float = 0.2) -> None:
         rows = []
         for line in filter(None, sentences.splitlines()):
-            pairs = [w.rpartition("|") if w.rpartition("|")[2] in KINDS else (w, "", "") for w in line.split()]
-            rows.append(([shape(p[0]) for p in pairs], [self.labels.index(p[2]) for p in pairs]))
-        self.index = {s: i + 1 for i, s in enumerate(sorted({s for shapes, _ in rows for s in shapes}))}
+            # Punctuation after the kind belongs to the word.
+            pairs = [(m[1] + m[3], m[2]) if (m := _LABELLED.fullmatch(w)) else (w, "") for w in line.split()]
+            rows.append(([features(p[0]) for p in pairs], [self.labels.index(p[1]) for p in pairs]))
+        often = Counter(f for words, _ in rows for word in words for f in word)
+        self.index = {f: i + 2 for i, f in enumerate(sorted(f for f, n in often.items() if n > 1))}
         n, k = len(self.index) + 2, len(self.labels)
-        # Rows 0 and n - 1 stand for shapes never seen and for the ends of a line.
-        self.weights, self.steps = np.zeros((3, n, k)), np.zeros((k, k))
-        seen = [(np.array([self.index[s] for s in shapes]), np.array(y)) for shapes, y in rows]
+        # Rows 0 and 1 stand for words and shapes that are new.
+        self.weights, self.steps, self.known = np.zeros((3, n, k)), np.zeros((k, k)), {}
+        seen = []
+        for words, y in rows:
+            has = np.zeros((len(words), n))
+            for t, word in enumerate(words):
+                has[t, self.numbers(word)] = 1
+            edge = np.zeros((1, n))
+            seen.append(([np.vstack([edge, has[:-1]]), has, np.vstack([has[1:], edge])], np.array(y)))
         for _ in range(rounds):
-            grad, grad_steps = -0.01 * self.weights, -0.01 * self.steps
-            for x, y in seen:
-                around = self.around(x)
-                scores = sum(self.weights[i][around[i]] for i in range(3))
-                single, pair = self.marginals(scores)
+            grad, grad_steps = -0.05 * self.weights, -0.05 * self.steps
+            for around, y in seen:
+                single, pair = self.marginals(sum(x @ w for x, w in zip(around, self.weights, strict=True)))
                 error = np.eye(k)[y] - single
                 for i in range(3):
-                    np.add.at(grad[i], around[i], error)
+                    grad[i] += around[i].T @ error
                 np.add.at(grad_steps, (y[:-1], y[1:]), 1)
                 grad_steps -= pair
-            self.weights += rate * grad
-            self.steps += rate * grad_steps / 4
-        self.weights[:, 0] = 0
-        self.weights[1, 0, 0] = 6
-
-    def around(self, x: np.ndarray) -> list[np.ndarray]:
-        edge = [self.weights.shape[1] - 1]
-        return [np.append(edge, x[:-1]).astype(int), x, np.append(x[1:], edge).astype(int)]
+            self.weights += rate / 4 * grad
+            self.steps += rate / 4 * grad_steps
+
+    def numbers(self, found: list[str]) -> list[int]:
+        return [self.index.get(found[0], int(found[0].startswith("shape"))), *(self.index[f] for f in found[1:] if f in self.index)]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Weight of each label at each word, from the word and those beside it."""
+        if len(self.known) > 50_000:
+            self.known.clear()
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.weights[:, self.numbers(features(word))].sum(axis=1)
+        own = np.array([self.known[word] for word in words])
+        scores = own[:, 1].copy()
+        scores[1:] += own[:-1, 0]
+        scores[:-1] += own[1:, 2]
+        return scores
 
     def marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each label at each word, and summed over the line of each pair of labels."""
@@ -170,8 +257,7 @@ class Field:
             sizes = np.array([len(lines[i]) for i in group])
             scores = np.zeros((len(group), sizes[0], len(self.labels)))
             for row, i in enumerate(group):
-                around = self.around(np.array([self.index.get(s, 0) for s in lines[i]]))
-                scores[row, : sizes[row]] = sum(self.weights[j][around[j]] for j in range(3))
+                scores[row, : sizes[row]] = self.scores(lines[i])
             best, back = scores[:, 0].copy(), np.zeros(scores.shape, int)
             for t in range(1, sizes[0]):
                 live = int(np.count_nonzero(sizes > t))
@@ -205,13 +291,19 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield begin, min(len(text), end + 20)
 
 
+def possible(kind: str, text: str) -> bool:
+    """Whether the text can be of that kind: card numbers have 13 to 19 digits and a right check digit."""
+    digits = re.sub("[^0-9]", "", text)
+    return kind != "card" or (13 <= len(digits) <= 19 and luhn(digits))
+
+
 def field_spans(texts: list[str], field: Field, base: list[list[Span]]) -> list[list[Span]]:
     """Further spans: runs of words with one label that touch no span of the fixed patterns."""
     lines, places = [], []
     for i, text in enumerate(texts):
         for begin, end in stretches(text):
             words = [m.span() for m in _WORD.finditer(text, begin, end)]
-            lines.append([shape(text[a:b]) for a, b in words])
+            lines.append([text[a:b] for a, b in words])
             places.append((i, words))
     out: list[list[Span]] = [[] for _ in texts]
     for (i, words), labels in zip(places, field.decode(lines), strict=True):
@@ -220,7 +312,7 @@ def field_spans(texts: list[str], field: Field, base: list[list[Span]]) -> list[
             if t == len(words) or labels[t] != labels[at]:
                 if labels[at]:
                     span = (field.labels[labels[at]], words[at][0], words[t - 1][1])
-                    if not any(span[1] < e and s < span[2] for _, s, e in base[i]):
+                    if possible(span[0], texts[i][span[1] : span[2]]) and not any(span[1] < e and s < span[2] for _, s, e in base[i]):
                         out[i].append(span)
                 at = t
     return out

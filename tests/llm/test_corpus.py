@@ -162,6 +162,54 @@ def test_personal_data_base_patterns_and_field(spark):
     assert empty.spans == "" and empty.base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+# Made-up numbers and addresses, in sentences that the field was not trained on.
+PRIVATE = """
+Reach our office at {555-0134}.
+If it rings, call {555-0119}, then wait.
+Her new number is {(503) 555-0142}.
+Call us at {(020) 7946-0812} now
+please phone {0131 4960 221} after six
+fax {030/5550-199}; we answer soon
+Questions? Write to {lee(at)example.com}, please.
+It was sent by {maria.w[at]example.net}.
+ask {j_smith(at)mail.example.org} for a copy
+our clerk ({bo(at)example.org}) knows
+The router {2001:db8::1} did not answer.
+packets went to {2001:db8:85a3::8a2e:370:7334}, then back
+we pinged {fe80::1} and {2001:db8:0:0:1:0:0:1}.
+traffic from {fd12:3456:789a::1}.
+My mobile: {0171 555 0188}
+ring {555.010.2233} or {555.010.2234}
+"""
+HARMLESS = """
+In 1997 there were 12,500 of them, 40% more than in 1990.
+The match ended 4-2 after 120 minutes.
+Train 504 leaves at 17:45 from platform 9.
+See pages 210-245 and table 3.4.
+Release 4.11.2 of 2023-02-01 fixes 31 bugs.
+The house at 1600 Long Street was sold for 350,000 dollars in 2004.
+It took 1:02:33 to run 21.1 km.
+The population is 1204500.
+"""
+
+
+def marked(line: str) -> tuple[str, list[tuple[int, int]]]:
+    """The line without braces, and the spans that they enclosed."""
+    spans = [(m.start() - 2 * i, m.end() - 2 * i - 2) for i, m in enumerate(re.finditer("{[^}]*}", line))]
+    return re.sub("[{}]", "", line), spans
+
+
+def test_field_finds_new_personal_data():
+    field, found, n = personal.Field(), 0, 0
+    for text, spans in map(marked, filter(None, PRIVATE.splitlines())):
+        (got,) = personal.field_spans([text], field, [personal.base_spans(text)])
+        found += sum(any(a < end and start < b for _, start, end in got) for a, b in spans)
+        n += len(spans)
+    assert found >= 0.9 * n
+    lines = HARMLESS.split("\n")
+    assert sum(map(len, personal.field_spans(lines, field, [[] for _ in lines]))) <= 1
+
+
 def test_main_text_by_minimum_cut():
     page = """<nav><a href=/>Home</a></nav><div id=x><h1>A title</h1><p>First &amp; long paragraph with many words that go on
     and on until this sentence ends.</p><p>Short.</p><p>Second long paragraph with many words, which also ends in due time.</p></div>
