@@ -278,22 +278,55 @@ _MARKED = re.compile(r"\S*(?:[0-9]|\(at\)|\[at\]|_at_)\S*")
 _WORD = re.compile(r"\S+")
 
 
+_SPACE = re.compile(r"\s")
+CONTEXT = 24
+
+
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of the text around words with digits or a spelt-out @; elsewhere no label but none can win."""
-    begin = end = -1
+    """Parts of the text around words with digits or a spelt-out @; elsewhere no label but none can win.
+
+    Marked words whose surroundings meet share a part. Parts hold whole words,
+    with CONTEXT characters or more on both sides, and never overlap.
+    """
+    begin, end, done = -1, -1, 0
     for m in _MARKED.finditer(text):
-        if m.start() > end:
-            if end >= 0:
-                yield begin, end
-            begin = text.rfind(" ", 0, max(0, m.start() - 20)) + 1
+        if end >= 0 and m.start() - end > 2 * CONTEXT:
+            stop = _SPACE.search(text, end + CONTEXT)
+            done = min(stop.start() if stop else len(text), m.start())
+            yield begin, done
+            begin = -1
+        if begin < 0:
+            begin = max(done, m.start() - CONTEXT)
+            while begin > done and not text[begin - 1].isspace():
+                begin -= 1
         end = m.end()
     if end >= 0:
-        yield begin, min(len(text), end + 20)
+        stop = _SPACE.search(text, min(len(text), end + CONTEXT))
+        yield begin, stop.start() if stop else len(text)
+
+
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without the punctuation around it; brackets that belong to a number stay."""
+    while start < end:
+        part = text[start:end]
+        if part[-1] in _OUTER and not part.endswith("::"):
+            end -= 1
+        elif part[0] in _OUTER and not part.startswith("::"):
+            start += 1
+        elif part[-1] == ")" and part.count("(") < part.count(")"):
+            end -= 1
+        elif part[0] == "(" and all(part[:i].count("(") > part[:i].count(")") for i in range(1, len(part))):
+            start += 1
+        else:
+            break
+    return start, end
 
 
 def possible(kind: str, text: str) -> bool:
-    """Whether the text can be of that kind: card numbers have 13 to 19 digits and a right check digit."""
+    """Whether the text can be of that kind: all have digits or a spelt-out @, card numbers have 13 to 19 digits and a right check digit."""
     digits = re.sub("[^0-9]", "", text)
+    if not _MARKED.search(text):
+        return False
     return kind != "card" or (13 <= len(digits) <= 19 and luhn(digits))
 
 
@@ -309,11 +342,12 @@ def field_spans(texts: list[str], field: Field, base: list[list[Span]]) -> list[
     for (i, words), labels in zip(places, field.decode(lines), strict=True):
         at = 0
         for t in range(1, len(words) + 1):
-            if t == len(words) or labels[t] != labels[at]:
+            # Addresses are single words, and a comma ends a number.
+            if t == len(words) or labels[t] != labels[at] or field.labels[labels[at]] in ("email", "ip") or texts[i][words[t - 1][1] - 1] in ",;":
                 if labels[at]:
-                    span = (field.labels[labels[at]], words[at][0], words[t - 1][1])
-                    if possible(span[0], texts[i][span[1] : span[2]]) and not any(span[1] < e and s < span[2] for _, s, e in base[i]):
-                        out[i].append(span)
+                    kind, (start, end) = field.labels[labels[at]], trimmed(texts[i], words[at][0], words[t - 1][1])
+                    if start < end and possible(kind, texts[i][start:end]) and not any(start < e and s < end for _, s, e in base[i]):
+                        out[i].append((kind, start, end))
                 at = t
     return out
 

@@ -210,6 +210,22 @@ def test_field_finds_new_personal_data():
     assert sum(map(len, personal.field_spans(lines, field, [[] for _ in lines]))) <= 1
 
 
+def test_field_spans_are_exact_and_never_overlap():
+    field, exact, n = personal.Field(), 0, 0
+    lines = list(filter(None, (PRIVATE + HARMLESS).splitlines()))
+    texts = ["\n".join(lines[i:] + lines[:i]) for i in range(0, len(lines), 5)] + lines
+    for text, spans in map(marked, texts):
+        (got,) = personal.field_spans([text], field, [personal.base_spans(text)])
+        places = sorted((start, end) for _, start, end in got)
+        assert all(a[1] <= b[0] for a, b in zip(places, places[1:]))
+        exact += len(set(places) & set(spans))
+        n += len(spans)
+    assert exact >= 0.9 * n
+    text = "x " * 50 + "call (020) 7946-0812 now" + " y" * 50 + " 12 " + "z" * 90
+    parts = list(personal.stretches(text))
+    assert len(parts) == 2 and "call (020) 7946-0812 now y" in text[slice(*parts[0])] and parts[1][1] == len(text)
+
+
 def test_main_text_by_minimum_cut():
     page = """<nav><a href=/>Home</a></nav><div id=x><h1>A title</h1><p>First &amp; long paragraph with many words that go on
     and on until this sentence ends.</p><p>Short.</p><p>Second long paragraph with many words, which also ends in due time.</p></div>
