@@ -1,12 +1,9 @@
 """Search for benchmark items inside documents, edited copies included.
 
-A random walk over the words of a text (the CGK embedding) turns edits into
-few changed places: from each place it copies the word there, and a random bit
-drawn from the word and the step decides whether to move on. Two texts that
-differ by an edit soon fall into step again. Sampling a few places of the walk
-gives a key that an item and its edited copy often share. Keys are taken at
-several spots of an item, for windows at every word of every document; each
-hit is then checked by exact edit distance.
+An item that may have e edits is cut into e + 1 pieces. Edits spoil at most e
+of them, so that one piece at least stands unchanged in every copy to be found,
+wherever the edits are. The pieces are looked up at every word of every
+document; each hit is then checked by exact edit distance.
 """
 
 from __future__ import annotations
@@ -21,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerframe.llm.storage import broadcast_ids
-from peerframe.llm.textscan import Chunk, byte_codes, chunks, mix, windows
+from peerframe.llm.textscan import Chunk, byte_codes, chunks, windows
 from peerframe.session import materialize
 
-STEPS = 12
-SAMPLED = 8
-KEYS = 6
+EDITED_WORDS = 12
 BLOCK_BYTES = 32 << 20
 _FILTER_BITS = 20
 
@@ -38,20 +33,8 @@ def word_hashes(chunk: Chunk) -> np.ndarray:
     return chunk.spans(chunk.running(codes), chunk.starts, chunk.ends)
 
 
-def walk_keys(words: np.ndarray, begin: np.ndarray, turn: int) -> np.ndarray:
-    """Key number `turn` of the walks that begin at the given words; each reads at most STEPS words."""
-    bits = mix(words + np.uint64(0x9E3779B97F4A7C15 * (turn + 1) % (1 << 64)))
-    taken = set(np.random.default_rng(turn).choice(STEPS, SAMPLED, replace=False).tolist())
-    at, key = begin.copy(), np.full(len(begin), turn, np.uint64)
-    for step in range(max(taken) + 1):
-        if step in taken:
-            key = key * np.uint64(0xFF51AFD7ED558CCD) + words[at]
-        at += (bits[at] >> np.uint64(step)).astype(np.int64) & 1
-    return mix(key)
-
-
 def allowed_edits(n_words: int, share: float) -> int:
-    return math.floor(n_words * share) if n_words >= STEPS else 0
+    return math.floor(n_words * share) if n_words >= EDITED_WORDS else 0
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -67,7 +50,8 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class Items:
     """Word hashes of benchmark items, and an index of their keys."""
 
-    def __init__(self, rows: list[tuple[int, str]], least_words: int) -> None:
+    def __init__(self, rows: list[tuple[int, str]], least_words: int, share: float) -> None:
+        self.share = share
         same = defaultdict(list)
         texts = pa.array([text for _, text in rows], pa.string())
         for chunk in chunks(texts):
@@ -80,13 +64,10 @@ class Items:
         found = []
         for i, words in enumerate(self.words):
             n = len(words)
-            if n < STEPS:
-                found.append((int(windows(words, n)[0]), i, 0, n))
-                continue
-            for turn in range(KEYS):
-                at = (n - STEPS) * turn // (KEYS - 1)
-                found.append((int(walk_keys(words, np.array([at]), turn)[0]), i, at, turn + STEPS))
-        # Entries: item, word of the item at which the key was taken, and the kind of key.
+            pieces = allowed_edits(n, share) + 1
+            keys = windows(words, n // pieces)
+            found += [(int(keys[at]), i, at, n // pieces) for at in (n * k // pieces for k in range(pieces))]
+        # Entries: item, word of the item at which the piece begins, and its number of words.
         found.sort()
         self.keys = np.array([f[0] for f in found], np.uint64)
         self.entries = np.array([f[1:] for f in found], np.int64).reshape(-1, 3)
@@ -94,12 +75,11 @@ class Items:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def search(self, words: np.ndarray, words_at: np.ndarray, share: float) -> Iterator[tuple[int, int, int, int]]:
+    def search(self, words: np.ndarray, words_at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, edits and end of the best match, for each text and item that match."""
         spots = defaultdict(set)
-        padded = np.append(words, np.zeros(STEPS, np.uint64))
         for kind in self.kinds:
-            keys = windows(words, kind) if kind < STEPS else walk_keys(padded, np.arange(len(words)), kind - STEPS)
+            keys = windows(words, kind)
             hits = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
             low, high = (np.searchsorted(self.keys, keys[hits], side) for side in ("left", "right"))
             texts = np.searchsorted(words_at, hits, "right") - 1
@@ -109,16 +89,19 @@ class Items:
                         spots[int(texts[k]), int(item)].add(int(hits[k] - at))
         for (text, item), begins in sorted(spots.items()):
             own, best = self.words[item], None
-            most = allowed_edits(len(own), share)
-            for begin in sorted(begins):
-                a = max(begin - 2 * most, int(words_at[text]))
-                b = min(begin + len(own) + 2 * most, int(words_at[text + 1]))
-                exact = begin >= a and begin + len(own) <= b and np.array_equal(words[begin : begin + len(own)], own)
-                edits, end = (0, begin - a + len(own)) if exact else edit_distance_within(own, words[a:b])
+            most, first, last = allowed_edits(len(own), self.share), int(words_at[text]), int(words_at[text + 1])
+            begins = sorted(begins)
+            for begin in begins:
+                if begin >= first and begin + len(own) <= last and np.array_equal(words[begin : begin + len(own)], own):
+                    best = 0, begin + len(own) - first
+                    break
+            # Hits that lie near each other are checked as one stretch.
+            splits = [i for i, (x, y) in enumerate(zip(begins, begins[1:]), 1) if y - x > 2 * most]
+            for i, j in zip([0, *splits], [*splits, len(begins)]) if most and not best else ():
+                a, b = max(begins[i] - 2 * most, first), min(begins[j - 1] + len(own) + 2 * most, last)
+                edits, end = edit_distance_within(own, words[a:b])
                 if edits <= most and (best is None or edits < best[0]):
-                    best = edits, a + end - int(words_at[text])
-                    if not edits:
-                        break
+                    best = edits, a + end - first
             if best:
                 yield text, item, *best
 
@@ -127,7 +110,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least
     """Benchmark items that documents hold: doc_id, item_id, edits, end_word.
 
     An item counts as held when some stretch of the document's words is within
-    `share` times the item's words of edits; items of under STEPS words must
+    `share` times the item's words of edits; items of under EDITED_WORDS words must
     occur unchanged. Each document and item have one row, for the best match;
     end_word is the number of the document's words up to its end. Null texts
     are empty. Items of under `least_words` words say too little to search for.
@@ -145,13 +128,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least
         shared = spark.sparkContext.broadcast(sorted((r.item_id, r.text) for r in rows))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = Items(shared.value, least_words)
+            index = Items(shared.value, least_words, share)
             for batch in batches:
                 ids = batch.column(0)
                 found = [
                     (ids[chunk.first + text].as_py(), item_id, edits, end)
                     for chunk in chunks(batch.column(1))
-                    for text, item, edits, end in index.search(word_hashes(chunk), chunk.words_at, share)
+                    for text, item, edits, end in index.search(word_hashes(chunk), chunk.words_at)
                     for item_id in index.ids[item]
                 ]
                 columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(4)]

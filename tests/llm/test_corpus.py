@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,22 @@ def test_benchmark_items_are_found_when_edited(spark, docs):
     assert decontaminate.drop_leaks(docs, table.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("n", [8, 12, 14, 15, 20, 27, 60])
+def test_items_are_found_wherever_they_are_edited(n):
+    rng, most = np.random.default_rng(n), decontaminate.allowed_edits(n, 0.15)
+    item, texts = prose(n, n), []
+    for at in range(n):
+        edited = list(item)
+        for k, place in enumerate(sorted({at, *rng.integers(0, n, max(0, most - 1)).tolist()}, reverse=True) if most else ()):
+            edited[place : place + 1] = [["new"], [], [item[place], "new"]][(at + k) % 3]
+        texts.append(" ".join([*prose(at + 100, 20), *edited, *prose(at + 200, 20)]))
+    index = decontaminate.Items([(5, " ".join(item))], 8, 0.15)
+    found = {}
+    for chunk in decontaminate.chunks(pa.array(texts)):
+        found |= {chunk.first + t: edits for t, _, edits, _ in index.search(decontaminate.word_hashes(chunk), chunk.words_at)}
+    assert len(found) == n and max(found.values()) <= most
+
+
 def test_personal_data_base_patterns_and_field(spark):
     # Made-up addresses and numbers.
     text = "é a.b@c.example x@y 10.0.0.256 10.0.0.1 or 4111 1111 1111 1111 +1 (212) 555-0147 call (020) 7946-0812 now"
