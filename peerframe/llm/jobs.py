@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerframe.llm import (
+    bpe_transducer,
     chat,
     decontaminate,
     maintext,
@@ -76,3 +78,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return maintext.extract(table(spark, data_dir, "pages"))
+
+
+def byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary and decode it again, with hashes of both."""
+    ranks = bpe_transducer.rank_file()
+    tokens = bpe_transducer.encode(table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    return bpe_transducer.decode(tokens, ranks).select("doc_id", "n_tokens", "ids_sha256", decoded)

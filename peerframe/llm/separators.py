@@ -19,29 +19,32 @@ from pyspark.sql.window import Window
 from peerframe.llm.storage import read_raw, write_raw
 from peerframe.llm.tokenizing import piece_tokenizer
 
-END_OF_TEXT = 50256
+# Outside the vocabulary, so that no text can spell it.
+END_OF_DOCUMENT = 0xFFFF
 BLOCK_IDS = 1 << 20
 
 
-def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_TEXT) -> None:
+def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> None:
     """Write the texts' ids as flat files of two-byte little-endian numbers, a null text as an empty document.
 
-    The end id is left out where a text itself spells it, so that it only ends documents.
+    The end id must lie outside the vocabulary, so that it only ends documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(tokenizer_file)
+        if end_id < tokenizer.tokenizer.get_vocab_size():
+            raise ValueError(f"the vocabulary has id {end_id}, which is to end documents")
         for batch in batches:
             for _, ids, at in tokenizer.encode(batch.column(0)):
-                kept = np.append(0, np.cumsum(ids != end_id))[at]
-                data = pa.py_buffer(ids[ids != end_id].astype("<u2").tobytes())
-                offsets = pa.py_buffer((2 * kept).astype(np.int32).tobytes())
+                data = pa.py_buffer(ids.astype("<u2").tobytes())
+                offsets = pa.py_buffer((2 * at).astype(np.int32).tobytes())
                 yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, data])], ["ids"])
+        tokenizer.forget()
 
     write_raw(docs.select("text").mapInArrow(run, "ids binary"), path, end_id.to_bytes(2, "little"))
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int = END_OF_TEXT, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int = END_OF_DOCUMENT, block_ids: int = BLOCK_IDS) -> DataFrame:
     """For each document of flat files: file, document (its number in the file), start and n_tokens.
 
     `start` is the position of its first id in the file; n_tokens leaves out

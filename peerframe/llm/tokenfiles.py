@@ -65,6 +65,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                     ],
                     ["doc_id", "ids", "counts"],
                 )
+        tokenizer.forget()
         seen = np.flatnonzero(counts)
         pairs = [[{"id": i, "n": n} for i, n in zip(seen.tolist(), counts[seen].tolist(), strict=True)]]
         yield pa.record_batch(

@@ -40,15 +40,15 @@ class PieceTokenizer:
     Latin word goes to the BPE model directly.
     """
 
-    def __init__(self, path: str, most_pieces: int = 1_000_000) -> None:
+    def __init__(self, path: str, most_bytes: int = 1 << 27) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.names = dict(enumerate(byte_characters()))
+        self.names = np.array([ord(c) for c in byte_characters()], "<u4")
         self.known: dict[bytes, bytes] = {}
-        self.most_pieces = most_pieces
+        self.room = self.most_bytes = most_bytes
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For chunks of the texts: index of the first, all ids (uint32), and where each text's ids begin and end."""
@@ -95,25 +95,48 @@ class PieceTokenizer:
         return np.flatnonzero(is_cut[:-1])
 
     def _lookup(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self.known) > self.most_pieces:
-            self.known.clear()
-        known, tokenize, names, others = self.known, self.model.tokenize, self.names, []
-        for piece in pieces:
-            if piece not in known:
-                text = piece.decode()
-                word = text[1:] if text[0] == " " else text
-                if word.isalpha() and max(word) < "ɐ":
-                    ids = [t.id for t in tokenize(piece.decode("latin-1").translate(names))]
-                    known[piece] = pack(f"<{len(ids)}I", *ids)
-                else:
-                    others.append(piece)
-        encoded = self.tokenizer.encode_batch([p.decode() for p in others], add_special_tokens=False)
-        for piece, encoding in zip(others, encoded, strict=True):
-            known[piece] = pack(f"<{len(encoding.ids)}I", *encoding.ids)
+        known = self.known
+        if self.room < 0:
+            self.forget()
+        new = [piece for piece in pieces if piece not in known]
+        if new:
+            data = b"".join(new)
+            lengths = np.fromiter(map(len, new), np.int64, len(new))
+            ends = np.cumsum(lengths)
+            # A task's memory holds the piece, its ids and their place in the table.
+            self.room -= 2 * len(data) + 200 * len(new)
+            named = self.names[np.frombuffer(data, np.uint8)].tobytes().decode("utf-32-le")
+            words = self._latin_words(np.frombuffer(data, np.uint8), ends - lengths, ends)
+            tokenize = self.model.tokenize
+            starts, ends = (ends - lengths).tolist(), ends.tolist()
+            for i in np.flatnonzero(words).tolist():
+                ids = [t.id for t in tokenize(named[starts[i] : ends[i]])]
+                known[new[i]] = pack(f"<{len(ids)}I", *ids)
+            others = [new[i] for i in np.flatnonzero(~words).tolist()]
+            encoded = self.tokenizer.encode_batch([p.decode() for p in others], add_special_tokens=False)
+            for piece, encoding in zip(others, encoded, strict=True):
+                known[piece] = pack(f"<{len(encoding.ids)}I", *encoding.ids)
         return [known[p] for p in pieces]
 
+    @staticmethod
+    def _latin_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which pieces are letters below U+0240 only, after one space at most."""
+        follows = np.append(0, data[:-1])
+        wide = (data >= 0xC3) & (data <= 0xC8)
+        # Times and division signs stand among the letters from À to ÿ.
+        within = (data >= 0x80) & (data < 0xC0) & (follows >= 0xC3) & (follows <= 0xC8)
+        within &= ~((follows == 0xC3) & ((data == 0x97) | (data == 0xB7)))
+        others = np.append(0, np.cumsum(~(byte_table(_LETTERS)[data] | wide | within)))
+        begins = starts + (data[starts] == 0x20)
+        return (begins < ends) & (others[ends] == others[begins])
+
+    def forget(self) -> None:
+        """Free the memory of the pieces known so far."""
+        self.known.clear()
+        self.room = self.most_bytes
+
 
 @lru_cache(maxsize=1)
 def piece_tokenizer(path: str) -> PieceTokenizer:
-    """The tokenizer of a file, kept with the pieces that it knows for the next tasks of the same process."""
+    """The tokenizer of a file, kept for the next tasks of the same process; each task forgets its pieces when it ends."""
     return PieceTokenizer(path)
