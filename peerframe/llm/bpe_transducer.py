@@ -15,6 +15,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from struct import pack
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import types as T
 # Contractions, words, numbers, signs and white space: the vocabulary's merges stay within one match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_IDS = 1 << 20
-DECODED_IDS = 1 << 16
+BATCH_TEXT = 1 << 22
+DECODED_BYTES = 1 << 16
 UNKNOWN = "�".encode()
 
 
@@ -49,11 +50,12 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int], most_steps: int = 1 << 19) -> None:
         self.ranks, self.most_steps = ranks, most_steps
+        self.inner = len(ranks)
+        self.edges: dict[int, dict[bytes, list[bytes]]] = {0: {}, -1: {}}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self._clear()
 
     def _clear(self) -> None:
-        self.fitting: dict[tuple[bytes, bytes], bool] = {}
         self.numbers: dict[tuple, int] = {}
         self.guesses: list[tuple] = []
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -67,24 +69,45 @@ class MergeTransducer:
             self.guesses.append(guesses)
         return number << 8
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """The merges by their definition; used on two tokens, to see whether they can be neighbours."""
-        ranks, parts = self.ranks, [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            found = [(ranks[pair], i) for i, pair in enumerate(map(bytes.__add__, parts, parts[1:])) if pair in ranks]
-            if not found:
-                break
-            i = min(found)[1]
+    def _fit(self, left: bytes, right: bytes) -> bool:
+        """Whether two tokens can be neighbours: no merge across their border comes before those that build them."""
+        ranks, inner = self.ranks, self.inner
+        lefts, rights = self._edge(left, -1), self._edge(right, 0)
+        i, j = len(lefts) - 1, len(rights) - 1
+        while True:
+            x, y = lefts[i], rights[j]
+            next_left = ranks[lefts[i - 1]] if i else inner
+            next_right = ranks[rights[j - 1]] if j else inner
+            across = ranks.get(x + y, inner)
+            # Of equal merges the leftmost comes first.
+            if across < next_left and across <= next_right and across < inner:
+                return False
+            if next_left == next_right == inner:
+                return True
+            if next_left <= next_right:
+                i -= 1
+            else:
+                j -= 1
+
+    def _edge(self, token: bytes, side: int) -> list[bytes]:
+        """The token, and the parts at its first (0) or last (-1) byte from which it is merged, down to that byte."""
+        known = self.edges[side]
+        edge = known.get(token)
+        if edge is None:
+            edge = known[token] = [token]
+            if len(token) > 1:
+                edge += self._edge(self._halves(token)[side], side)
+        return edge
+
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two parts that the last merge of a token joins."""
+        ranks, parts = self.ranks, [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            pairs = enumerate(map(bytes.__add__, parts, parts[1:]))
+            i = min((ranks[pair], i) for i, pair in pairs if pair in ranks)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _fit(self, left: bytes, right: bytes) -> bool:
-        pair = left, right
-        known = self.fitting.get(pair)
-        if known is None:
-            known = self.fitting[pair] = self.merge(left + right) == [left, right]
-        return known
-
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Follow all guesses by one byte and emit what they agree on."""
         alive, ended, read = [], [], byte.to_bytes()
@@ -100,10 +123,11 @@ class MergeTransducer:
             del ended[0]
         ids, _, token = ended[0]
         alive.append(((*ids, self.ranks[token]), token, b""))
-        common = os.path.commonprefix([ids for ids, _, _ in alive]) if alive[0][0] else ()
-        if common:
-            alive = [(ids[len(common) :], last, opened) for ids, last, opened in alive]
-        step = self.steps[state | byte] = self._state(tuple(alive)), common
+        agreed: tuple[int, ...] = ()
+        while (head := alive[0][0][:1]) and all(ids[:1] == head for ids, _, _ in alive):
+            agreed += head
+            alive = [(ids[1:], last, opened) for ids, last, opened in alive]
+        step = self.steps[state | byte] = self._state(tuple(alive)), agreed
         return step
 
     def encode(self, piece: bytes) -> list[int]:
@@ -119,9 +143,9 @@ class MergeTransducer:
 
 
 class TextEncoder:
-    """Ids of whole texts. Pieces that a text repeats are looked up; `most_bytes` bounds what is kept of them."""
+    """Ids of whole texts. Pieces that texts repeat are looked up; `most_bytes` bounds what is kept of them."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_bytes: int = 1 << 26) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_bytes: int = 1 << 27) -> None:
         import regex
 
         self.split = regex.compile(pattern)
@@ -129,20 +153,32 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
         self.room = self.most_bytes = most_bytes
 
-    def _ids(self, piece: str) -> bytes:
-        ids = self.transducer.encode(piece.encode())
-        packed = pack(f"<{len(ids)}i", *ids)
-        self.room -= 200 + 5 * len(piece) + len(packed)
+    def _learn(self, pieces: set[str]) -> None:
         if self.room < 0:
             self.known.clear()
             self.room = self.most_bytes
-        self.known[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        known, ids = self.known, self._ids
-        return b"".join([known.get(piece) or ids(piece) for piece in self.split.findall(text)])
+        # Pieces that begin alike pass through the same states, which are then still in the processor's cache.
+        for piece in sorted(pieces - self.known.keys()):
+            ids = self.transducer.encode(piece.encode())
+            self.known[piece] = pack(f"<{len(ids)}i", *ids)
+            self.room -= 200 + len(piece) + 4 * len(ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        found = [self.split.findall(text) if len(text) <= BATCH_TEXT else [] for text in texts]
+        self._learn({*chain.from_iterable(found)})
+        known = self.known
+        return [
+            b"".join([known[piece] for piece in pieces]) if pieces or not text else self._encode_long(text)
+            for text, pieces in zip(texts, found, strict=True)
+        ]
+
+    def _encode_long(self, text: str) -> bytes:
+        pieces, ids = (match.group() for match in self.split.finditer(text)), []
+        while block := list(islice(pieces, BATCH_TEXT >> 4)):
+            self._learn({*block})
+            ids.append(b"".join([self.known[piece] for piece in block]))
+        return b"".join(ids)
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -156,16 +192,17 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(read_ranks(ranks_path), pattern)
         for batch in batches:
-            first, found, held = 0, [], 0
+            first, texts, held = 0, [], 0
             for row, text in enumerate(batch.column(1), 1):
-                found.append(encoder.encode(text.as_py() or ""))
-                held += len(found[-1]) >> 2
-                if held >= BATCH_IDS or row == batch.num_rows:
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held >= BATCH_TEXT or row == batch.num_rows:
+                    found = encoder.encode(texts)
                     upto = np.cumsum([0, *map(len, found)]) >> 2
-                    ids = pa.Array.from_buffers(pa.int32(), held, [None, pa.py_buffer(b"".join(found))])
+                    ids = pa.Array.from_buffers(pa.int32(), int(upto[-1]), [None, pa.py_buffer(b"".join(found))])
                     lists = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), ids)
                     yield pa.record_batch([batch.column(0).slice(first, row - first), lists], ["doc_id", "ids"])
-                    first, found, held = row, [], 0
+                    first, texts, held = row, [], 0
 
     kept = docs.select("doc_id", "text")
     schema = T.StructType([kept.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -194,11 +231,14 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     at = tokens.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        ranks = read_ranks(ranks_path)
+        names = [UNKNOWN] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
+            names[rank] = token
+        vocabulary = pa.array(names, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else text_of(ids, names) for ids in map(_numbers, batch.column(at))]
             columns = batch.columns
-            columns[at] = pa.array(texts, pa.string())
+            columns[at] = texts_of(columns[at], vocabulary)
             yield pa.record_batch(columns, [*batch.schema.names[:at], "text", *batch.schema.names[at + 1 :]])
 
     fields = list(tokens.schema.fields)
@@ -206,11 +246,16 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     return tokens.mapInArrow(run, T.StructType(fields))
 
 
-def _numbers(ids: pa.ListScalar) -> list[int | None] | None:
-    return ids.values.to_pylist() if ids.is_valid else None
-
-
-def text_of(ids: list[int | None], names: dict[int, bytes], size: int = DECODED_IDS) -> str:
-    """Text of token ids, decoded `size` ids at a time."""
-    blocks = (b"".join([names.get(i, UNKNOWN) for i in ids[k : k + size]]) for k in range(0, len(ids), size))
-    return "".join(decode_stream(blocks))
+def texts_of(lists: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.Array:
+    """Texts of lists of token ids; the vocabulary's last entry stands for all ids that it doesn't have."""
+    ids = lists.values.fill_null(-1).to_numpy(zero_copy_only=False)
+    unknown = len(vocabulary) - 1
+    found = vocabulary.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown))).cast(pa.large_binary())
+    _, offsets, data = found.buffers()
+    ends = np.frombuffer(offsets, np.int64)[np.asarray(lists.offsets)].tolist()
+    data = memoryview(data or b"")
+    texts = [
+        "".join(decode_stream(data[k : min(k + DECODED_BYTES, j)] for k in range(i, j, DECODED_BYTES)))
+        for i, j in zip(ends, ends[1:])
+    ]
+    return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))

@@ -22,14 +22,16 @@ def encoding(ranks):
     return tiktoken.Encoding("own", pat_str=bpe_transducer.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_transducer_equals_merging_by_rank(ranks, encoding):
+def test_transducer_equals_merging_by_rank(ranks, encoding, monkeypatch):
     rnd, tokens = random.Random(3), list(ranks)
     texts = ["", "a" * 5000, " " * 3000 + "x", "   á \U0001f600é的一是 don't 12 34.5%\n\n  end"]
     texts += [b"".join(rnd.choices(tokens, k=6)).decode(errors="replace") for _ in range(3000)]
+    monkeypatch.setattr(bpe_transducer, "BATCH_TEXT", 4000)
     encoder = bpe_transducer.TextEncoder(ranks, most_bytes=100_000)
     encoder.transducer.most_steps = 2000
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == encoding.encode_ordinary(text)
+    for i in range(0, len(texts), 50):
+        found = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode(texts[i : i + 50])]
+        assert found == [encoding.encode_ordinary(text) for text in texts[i : i + 50]]
 
 
 def test_encode_and_decode_documents(spark, encoding):
