@@ -106,14 +106,14 @@ class Items:
                 yield text, item, *best
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least_words: int = 8) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least_words: int = 1) -> DataFrame:
     """Benchmark items that documents hold: doc_id, item_id, edits, end_word.
 
     An item counts as held when some stretch of the document's words is within
     `share` times the item's words of edits; items of under EDITED_WORDS words must
     occur unchanged. Each document and item have one row, for the best match;
     end_word is the number of the document's words up to its end. Null texts
-    are empty. Items of under `least_words` words say too little to search for.
+    are empty. Items of under `least_words` words are not searched for.
 
     Items are sent to the tasks in blocks of at most about BLOCK_BYTES of text,
     a pass over the documents for each.
@@ -146,7 +146,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least
     return out
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    held = materialize(find_items(docs, benchmark).select(F.col("doc_id").alias("__held")).distinct(), "leaks")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """The documents that hold no benchmark item of `least_words` words or more.
+
+    Shorter items, such as single words, stand in clean documents as well.
+    """
+    held = materialize(find_items(docs, benchmark, least_words=least_words).select(F.col("doc_id").alias("__held")).distinct(), "leaks")
     return docs.join(broadcast_ids(held), F.col("doc_id") == F.col("__held"), "left_anti")

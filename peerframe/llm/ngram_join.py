@@ -348,6 +348,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest id stays."""
-    kept = near_duplicates(docs, width, percent).where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(broadcast_ids(kept), F.col("doc_id") == F.col("__kept"), "left_semi")
+    """The documents without near duplicates: of each component, the one with the smallest id stays.
+
+    Documents without an id stay, as nothing names them. Of rows that repeat
+    both id and text one stays; rows that share only an id are judged by their
+    own texts, and all stay if one of them does.
+    """
+    ids = near_duplicates(docs, width, percent).groupBy(F.col("doc_id").alias("__kept")).agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("__first"), (F.count("*") > 1).alias("__repeated")
+    )
+    kept = materialize(ids.where("__first").drop("__first"), "kept-documents")
+    marked = docs.join(broadcast_ids(kept), F.col("doc_id") == F.col("__kept"), "left")
+    single = marked.where("doc_id is null or not __repeated").select(*docs.columns)
+    if kept.where("__repeated").isEmpty():
+        return single
+    return single.union(marked.where("__repeated").dropDuplicates(["doc_id", "text"]).select(*docs.columns))

@@ -57,7 +57,8 @@ def test_near_duplicates_match_brute_force(docs, none, rows):
                 root = {k: min(a, b) if r in (a, b) else r for k, r in root.items()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
-    assert ngram_join.keep_one(docs).columns == docs.columns
+    kept = ngram_join.keep_one(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if root[i] == i)
     assert ngram_join.near_duplicates(none).count() == 0
 
 
@@ -139,6 +140,20 @@ def test_quality_learns_and_keeps_clean_text(spark, none):
     assert quality.judge(none, quality.train(none, labels)).count() == 0
 
 
+def test_one_of_each_group_stays_without_or_with_repeated_ids(spark):
+    a, b = " ".join(prose(70, 40)), " ".join(prose(71, 40))
+    rows = [(None, a, "s", "x"), (None, b, "s", "x"), (1, a, "s", "x"), (2, a, "s", "x"), (5, b, "s", "x"), (5, b, "s", "y"), (6, None, "s", "x")]
+    kept = ngram_join.keep_one(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, a), (0, b), (1, a), (5, b), (6, "")])
+
+
+def test_short_benchmark_items_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(1, "say Two Words. now"), (2, "two other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two words"), (8, " ")], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.find_items(docs, items).collect()] == [(1, 7, 0, 3)]
+    assert decontaminate.drop_leaks(docs, items).count() == 2 and decontaminate.drop_leaks(docs, items, 1).count() == 1
+
+
 def test_benchmark_items_are_found_when_edited(spark, docs):
     items = [prose(i + 50, 24) for i in range(20)]
     texts = []
