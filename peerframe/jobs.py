@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerframe.plans import betas as beta_plans
-from peerframe.plans import changes, daily, explore, peers, rankings, reports, risk
+from peerframe.plans import changes, daily, explore, history, peers, rankings, reports, risk, similar
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import ratios as ratio_plans
 from peerframe.plans import statements as st
@@ -491,6 +491,30 @@ def panel_changes(spark: SparkSession, data_dir: str, since: str = "2025-12-31 0
     return changes.panel_changes(old.wide_plan, b.wide_plan)
 
 
+def peer_group_drift(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 10) -> DataFrame:
+    """Companies whose business model or peer group differs from that of most companies with similar ratios."""
+    b = book(spark, data_dir)
+    return similar.peer_group_drift(b.wide, b.universe, year, k)
+
+
+@published
+def panel_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the financial panel; `plans.history.known_at` gives the panel of any moment from it."""
+    b = book(spark, data_dir)
+    return history.panel_as_known(b.statements, b.prices, b.universe)
+
+
+def rolling_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market beta of every company on each of its trading days, over the five years before."""
+    b = book(spark, data_dir)
+    return beta_plans.rolling_betas(b.current_prices, b.universe)
+
+
+def label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mapped line item each misspelt vendor label may mean, and the figures that a correction would bring back."""
+    return stmt_src.label_suggestions(book(spark, data_dir).current_statements)
+
+
 def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Rebuild the whole benchmark from one state of the feeds and count what was published.
 

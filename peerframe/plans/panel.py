@@ -30,12 +30,16 @@ def fiscal_cutoffs(span: DataFrame, universe: Universe) -> DataFrame:
 
 def financial_panel(measures: DataFrame, closes: DataFrame) -> DataFrame:
     """The 22-column panel: measures, Close, MarketCap, NetDebt (millions) and EV."""
+    return with_values(measures.join(closes.select("Ticker", "Year", "Close"), ["Ticker", "Year"], "left"))
+
+
+def with_values(priced: DataFrame) -> DataFrame:
+    """The panel's columns from measures that have their Close."""
     c = F.col
     market_cap = round_half_even(c("Close") * c("Shares"), 2)
     net_debt = c("TotalDebt") - c("Cash")
     return (
-        measures.join(closes.select("Ticker", "Year", "Close"), ["Ticker", "Year"], "left")
-        .withColumn("MarketCap", market_cap)
+        priced.withColumn("MarketCap", market_cap)
         .withColumn("NetDebt", net_debt)
         .withColumn("EV", round_half_even(c("MarketCap") + c("NetDebt") * F.lit(SCALE), 2))
         .select(*FINANCIAL_COLUMNS)

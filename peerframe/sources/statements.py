@@ -106,6 +106,35 @@ def line_item_coverage(current: DataFrame) -> DataFrame:
     ).withColumn("mapped", mapped_pair(F.col("statement"), F.col("line_item")))
 
 
+def label_suggestions(current: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Mapped labels at most `most_edits` characters away from each unmapped one, and the figures that a correction gains.
+
+    Case and the width of white space don't count as edits. figures: current
+    values under the unmapped label; recovered: those whose company and period
+    have no value under the suggested one.
+    """
+
+    def plain(label: Column) -> Column:
+        return F.lower(F.regexp_replace(strip_space(label), r"(?U)\s+", " "))
+
+    unmapped = current.filter(~mapped_pair(F.col("statement"), F.col("line_item")))
+    labels = unmapped.groupBy("statement", "line_item").agg(F.count("value").alias("figures"))
+    mapped = F.array(*(F.struct(F.lit(st).alias("of"), F.lit(label).alias("suggestion")) for st, label in MAPPED_LINE_ITEMS))
+    near = labels.select("*", F.inline(mapped)).filter(F.col("of") == F.col("statement")).drop("of")
+    near = near.withColumn("edits", F.levenshtein(plain(F.col("line_item")), plain(F.col("suggestion"))))
+    near = near.filter(F.col("edits") <= most_edits)
+    present = current.filter("value is not null").select("ticker", "statement", "period_end", "line_item")
+    known = present.withColumnRenamed("line_item", "suggestion")
+    missing = present.join(near.select("statement", "line_item", "suggestion"), ["statement", "line_item"]).join(
+        known, ["ticker", "statement", "period_end", "suggestion"], "left_anti"
+    )
+    key = ["statement", "line_item", "suggestion"]
+    recovered = missing.groupBy(*key).agg(F.count(F.lit(1)).alias("recovered"))
+    return near.join(recovered, key, "left").select(
+        *key, "edits", "figures", F.coalesce("recovered", F.lit(0)).alias("recovered")
+    )
+
+
 def statement_pull_latency(statements: DataFrame) -> DataFrame:
     """Per (ticker, income period_end): first and last pull of its valid rows and days from period end to the first.
 
