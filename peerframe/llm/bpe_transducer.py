@@ -23,10 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from peerframe.llm.storage import free_buffers
+
 # Contractions, words, numbers, signs and white space: the vocabulary's merges stay within one match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_TEXT = 1 << 22
+BATCH_TEXT = 1 << 21
+DECODED_IDS = 1 << 19
 DECODED_BYTES = 1 << 16
 UNKNOWN = "�".encode()
 
@@ -48,7 +51,7 @@ class MergeTransducer:
     `most_steps` bounds the transitions kept; beyond it, they are built anew.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_steps: int = 1 << 19) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_steps: int = 3 << 17) -> None:
         self.ranks, self.most_steps = ranks, most_steps
         self.inner = len(ranks)
         self.edges: dict[int, dict[bytes, list[bytes]]] = {0: {}, -1: {}}
@@ -203,6 +206,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
                     lists = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), ids)
                     yield pa.record_batch([batch.column(0).slice(first, row - first), lists], ["doc_id", "ids"])
                     first, texts, held = row, [], 0
+        free_buffers()
 
     kept = docs.select("doc_id", "text")
     schema = T.StructType([kept.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -238,21 +242,32 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
         vocabulary = pa.array(names, pa.binary())
         for batch in batches:
             columns = batch.columns
-            columns[at] = texts_of(columns[at], vocabulary)
+            columns[at] = pa.concat_arrays([texts_of(part, vocabulary) for part in parts_of(columns[at])])
             yield pa.record_batch(columns, [*batch.schema.names[:at], "text", *batch.schema.names[at + 1 :]])
+        free_buffers()
 
     fields = list(tokens.schema.fields)
     fields[at] = T.StructField("text", T.StringType())
     return tokens.mapInArrow(run, T.StructType(fields))
 
 
+def parts_of(lists: pa.ListArray, size: int = DECODED_IDS) -> Iterator[pa.ListArray]:
+    """Cut a column of lists into stretches of about `size` ids; a longer list is one of its own."""
+    offsets, first = np.asarray(lists.offsets), 0
+    while first < len(lists) or not first:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield lists.slice(first, last - first)
+        first = last
+
+
 def texts_of(lists: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.Array:
     """Texts of lists of token ids; the vocabulary's last entry stands for all ids that it doesn't have."""
-    ids = lists.values.fill_null(-1).to_numpy(zero_copy_only=False)
+    offsets = np.asarray(lists.offsets)
+    ids = lists.values[offsets[0] : offsets[-1]].fill_null(-1).to_numpy(zero_copy_only=False)
     unknown = len(vocabulary) - 1
     found = vocabulary.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown))).cast(pa.large_binary())
-    _, offsets, data = found.buffers()
-    ends = np.frombuffer(offsets, np.int64)[np.asarray(lists.offsets)].tolist()
+    _, bytes_at, data = found.buffers()
+    ends = np.frombuffer(bytes_at, np.int64)[offsets - offsets[0]].tolist()
     data = memoryview(data or b"")
     texts = [
         "".join(decode_stream(data[k : min(k + DECODED_BYTES, j)] for k in range(i, j, DECODED_BYTES)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from peerframe.llm.components import merge
-from peerframe.llm.storage import broadcast_ids
+from peerframe.llm.storage import broadcast_ids, free_buffers
 from peerframe.llm.textscan import Chunk, byte_codes, chunks, mix, windows
 from peerframe.session import materialize
 
@@ -162,6 +162,7 @@ def whole_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                     pa.array([x.tobytes() for x in sets], pa.binary()),
                 ]
                 yield pa.record_batch(columns, ["node", "set"])
+        free_buffers()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(broadcast_ids(chosen.select("doc_id", "node")), "doc_id").select("node", "text")

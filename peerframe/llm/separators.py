@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from peerframe.llm.storage import read_raw, write_raw
+from peerframe.llm.storage import free_buffers, read_raw, write_raw
 from peerframe.llm.tokenizing import piece_tokenizer
 
 # Outside the vocabulary, so that no text can spell it.
@@ -40,6 +40,7 @@ def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = EN
                 offsets = pa.py_buffer((2 * at).astype(np.int32).tobytes())
                 yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, data])], ["ids"])
         tokenizer.forget()
+        free_buffers()
 
     write_raw(docs.select("text").mapInArrow(run, "ids binary"), path, end_id.to_bytes(2, "little"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length", "content")
 
 
+def free_buffers() -> None:
+    """Give back memory that a task has freed; called at its end, so that idle worker processes stay small.
+
+    Arrow and the C library else keep it for later use.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def broadcast_ids(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Hint a broadcast of a narrow table of ids if it has at most `most` rows; a larger one is shuffled."""
     return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows

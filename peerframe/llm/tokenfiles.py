@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from peerframe.llm import rans
-from peerframe.llm.storage import new_folder, read_raw, write_raw
+from peerframe.llm.storage import free_buffers, new_folder, read_raw, write_raw
 from peerframe.llm.tokenizing import piece_tokenizer, tokenizer_file
 from peerframe.session import materialize
 
@@ -71,6 +71,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         yield pa.record_batch(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array(pairs, _COUNTS)], ["doc_id", "ids", "counts"]
         )
+        free_buffers()
 
     schema = "doc_id bigint, ids binary, counts array<struct<id:bigint,n:bigint>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
@@ -112,6 +113,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, f
                     yield pa.record_batch([pa.array([block], pa.binary())], ["block"])
         for block in writer.close():
             yield pa.record_batch([pa.array([block], pa.binary())], ["block"])
+        free_buffers()
 
     ordered = tokens.where("ids is not null").select("doc_id", "ids").repartitionByRange(files, "doc_id")
     blocks = ordered.sortWithinPartitions("doc_id", "ids").mapInArrow(run, "block binary")
@@ -213,6 +215,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                         ],
                         ["doc_id", "part", "start", "n_tokens", "ids"],
                     )
+        free_buffers()
 
     files = read_raw(spark, posixpath.join(path, "tokens")).select("content")
     return files.mapInArrow(run, "doc_id bigint, part bigint, start bigint, n_tokens bigint, ids binary")
