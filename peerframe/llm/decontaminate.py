@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerframe.llm.storage import broadcast_ids
+from peerframe.llm.storage import broadcast_ids, free_buffers
 from peerframe.llm.textscan import Chunk, byte_codes, chunks, windows
 from peerframe.session import materialize
 
@@ -139,6 +139,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, least
                 ]
                 columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(4)]
                 yield pa.record_batch(columns, ["doc_id", "item_id", "edits", "end_word"])
+            free_buffers()
 
         schema = "doc_id bigint, item_id bigint, edits bigint, end_word bigint"
         found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

@@ -136,6 +136,7 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     ],
                     ["doc_id", "n_shingles", "node", "middle", "bits", "prefix"],
                 )
+        free_buffers()
 
     schema = "doc_id bigint, n_shingles bigint, node bigint, middle double, bits binary, prefix array<bigint>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
@@ -268,6 +269,7 @@ def verify(pairs: DataFrame, docs: DataFrame, members: DataFrame, width: int, pe
                 for x, y in zip(batch.column(2), batch.column(3), strict=True)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        free_buffers()
 
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
