@@ -27,6 +27,7 @@ from peerframe.session import checkpoint_root, fresh_state_dir, materialize
 from peerframe.sources import betas as beta_src
 from peerframe.sources import prices as price_src
 from peerframe.sources import statements as stmt_src
+from peerframe.sources import versions
 from peerframe.sources.extracts import read_csv_extract, write_csv_extract
 from peerframe.sources.universe import orphan_feed_tickers as _orphans
 
@@ -34,17 +35,14 @@ DEFAULT_SUBJECT = "VQXN"
 
 
 def published(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a job write its result as the Parquet table of its name, replacing the last one, and return what was written.
+    """Let a job write its result as the next version of the table of its name, and return what was written.
 
-    The tables lie in the output folder (see `output_dir`).
+    The tables lie in the output folder (see `output_dir`); `versions.read_current` reads the newest.
     """
 
     @functools.wraps(job)
     def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
-        found = job(spark, data_dir, *args, **options)
-        path = output_dir(spark, job.__name__)
-        found.write.mode("overwrite").parquet(path)
-        return spark.read.schema(found.schema).parquet(path)
+        return versions.publish(job(spark, data_dir, *args, **options), output_dir(spark, job.__name__))
 
     return run
 
@@ -60,21 +58,25 @@ def load_firm_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return book(spark, data_dir).universe.frame
 
 
-@published
 def ingest_statement_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current statements table; rejected rows go to the quarantine table."""
+    """Upsert the new statement pulls into the current table; rejected rows go to the quarantine table."""
     quarantine_statement_rows(spark, data_dir)
-    return book(spark, data_dir).current_statements.select(*stmt_src.CURRENT_COLUMNS)
+    feed, path = book(spark, data_dir).statements, output_dir(spark, "ingest_statement_pulls")
+    found = versions.upsert_pulls(feed, data_dir, path, stmt_src.valid_rows, stmt_src.latest_per_key)
+    return found.select(*stmt_src.CURRENT_COLUMNS)
 
 
-@published
 def quarantine_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stmt_src.quarantine_rows(book(spark, data_dir).statements)
+    """Add the rejected rows of new statement pulls to the quarantine table."""
+    feed, path = book(spark, data_dir).statements, output_dir(spark, "quarantine_statement_rows")
+    return versions.upsert_pulls(feed, data_dir, path, stmt_src.quarantine_rows, lambda rows: rows)
 
 
-@published
 def ingest_price_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return book(spark, data_dir).current_prices
+    """Upsert the new price pulls into the current table."""
+    feed, path = book(spark, data_dir).prices, output_dir(spark, "ingest_price_pulls")
+    found = versions.upsert_pulls(feed, data_dir, path, lambda rows: rows, price_src.latest_pull_per_key)
+    return found.drop("pull_id")
 
 
 def current_betas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +370,7 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def _export(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write the extract to `path`, which must be unused."""
     write_csv_extract(df, path)
     return read_csv_extract(spark, path, df.schema).orderBy("Ticker", "Year")
 
@@ -376,14 +379,14 @@ def export_financials(spark: SparkSession, data_dir: str, path: str | None = Non
     """Write the financial extract as CSV and return the rows written."""
     b = book(spark, data_dir)
     checkpoint_root(spark)
-    return _export(spark, reports.financials_extract(b.panel, b.universe), path or output_dir(spark, "financials.csv"))
+    return _export(spark, reports.financials_extract(b.panel, b.universe), path or versions.new_version(output_dir(spark, "financials.csv")))
 
 
 def export_ratios(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the ratio extract as CSV and return the rows written."""
     b = book(spark, data_dir)
     checkpoint_root(spark)
-    return _export(spark, reports.ratios_extract(b.ratios_plan, b.universe), path or output_dir(spark, "ratios.csv"))
+    return _export(spark, reports.ratios_extract(b.ratios_plan, b.universe), path or versions.new_version(output_dir(spark, "ratios.csv")))
 
 
 # Continuous and incremental maintenance ----------------------------------
@@ -435,8 +438,10 @@ def incremental_panel_refresh(
 ) -> DataFrame:
     """Bring the stored panel up to the newest pull and return it.
 
-    One refresh covers all that is new; with a `period` such as "year", the
-    landing history is replayed as one refresh for each.
+    Without a stored panel, it is first built from all pulls but those of the
+    newest year, then refreshed for the companies that these touch. With a
+    stored panel, one refresh covers all that is new. With a `period` such as
+    "year", the landing history is replayed as one refresh for each.
     """
     from peerframe.streaming import incremental
 
@@ -444,7 +449,9 @@ def incremental_panel_refresh(
     checkpoint_root(spark)
     state_dir = state_dir or fresh_state_dir(spark, "incremental_panel_refresh")
     points = incremental.refresh_points(b.statements, b.prices, period or "year")
-    for upto in points if period else points[-1:]:
+    if not period:
+        points = points[-2:] if incremental.stored_panel(spark, state_dir) is None else points[-1:]
+    for upto in points:
         incremental.refresh_panel(spark, b.firms, b.statements, b.prices, state_dir, upto)
     return incremental.stored_panel(spark, state_dir)
 
@@ -519,7 +526,7 @@ def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = Non
     """Rebuild the whole benchmark from one state of the feeds and count what was published.
 
     The datasets lie under `benchmark` in the output folder, the two extracts
-    as CSV; each replaces its last version. All come from one stored wide
+    as CSV; each run writes new versions. All come from one stored wide
     panel and one copy of the small feeds, so feeds that land meanwhile
     cannot make them disagree.
     """
@@ -552,11 +559,11 @@ def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = Non
     for name, table in tables.items():
         path = output_dir(spark, posixpath.join("benchmark", name))
         if name.startswith("export_"):
+            path = versions.new_version(path)
             write_csv_extract(table, path)
             stored = read_csv_extract(spark, path, table.schema)
         else:
-            table.write.mode("overwrite").parquet(path)
-            stored = spark.read.schema(table.schema).parquet(path)
+            stored = versions.publish(table, path)
         companies = F.count_distinct("Ticker") if "Ticker" in stored.columns else F.lit(None).cast("long")
         row = stored.agg(F.count(F.lit(1)).alias("rows"), companies.alias("companies"))
         row = row.select(F.lit(name).alias("dataset"), "rows", "companies")

@@ -19,7 +19,7 @@ def _plain_digits(x):
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Overwrite the extract at `path` with df's rows in their order, as CSV with a header.
+    """Write df's rows in their order to the unused folder `path`, as CSV with a header.
 
     Doubles are written in plain digits (Spark would write 5.2862E10); nulls
     are empty fields. The sorted plan is written by range partitions, so
@@ -31,7 +31,7 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").options(header=True, **_TEXT_AS_IT_IS).csv(path)
+    df.select(*cols).write.options(header=True, **_TEXT_AS_IT_IS).csv(path)
 
 
 def read_csv_extract(spark, path: str, schema: StructType) -> DataFrame:

@@ -10,8 +10,8 @@ from peerframe.operators.dimension import Universe
 PRICE_KEY = ["ticker", "trade_date"]
 
 
-def latest_price_per_key(rows: DataFrame) -> DataFrame:
-    """Reduce price rows to the current row per (ticker, trade_date).
+def latest_pull_per_key(rows: DataFrame) -> DataFrame:
+    """Reduce price rows to the current row per (ticker, trade_date), its pull_id included (idempotent, order-free).
 
     Latest pulled_at wins, then the greatest pull_id, then the greatest close
     with null lowest. Grouping by ticker and day spreads even the market
@@ -19,10 +19,15 @@ def latest_price_per_key(rows: DataFrame) -> DataFrame:
     """
     winner = F.max(F.struct("pulled_at", "pull_id", "close", "volume")).alias("w")
     return rows.groupBy(*PRICE_KEY).agg(winner).select(
-        *PRICE_KEY, "w.close", "w.volume", "w.pulled_at"
+        *PRICE_KEY, "w.close", "w.volume", "w.pulled_at", "w.pull_id"
     )
 
 
+def latest_price_per_key(rows: DataFrame) -> DataFrame:
+    """The current close and volume per (ticker, trade_date)."""
+    return latest_pull_per_key(rows).drop("pull_id")
+
+
 def current_prices(prices: DataFrame) -> DataFrame:
     """One current close and volume per ticker and trading day over all pulls."""
     return latest_price_per_key(prices)

@@ -11,6 +11,7 @@ from peerframe import jobs
 from peerframe.operators.order_stats import leave_one_out, ranked
 from peerframe.plans import changes, daily, explore, rankings, reports
 from peerframe.schemas import WIDE_NUMERIC
+from peerframe.sources import versions
 
 
 def wide_of(spark, rows, metric="ROE"):
@@ -96,5 +97,5 @@ def test_chosen_metrics(spark):
 def test_benchmark_refresh_publishes_what_it_counts(spark, data_root):
     got = {r.dataset: (r.rows, r.companies) for r in jobs.benchmark_refresh(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert len(got) == 17 and got["ratio_correlation"] == (196, None)
-    panel = spark.read.parquet(jobs.output_dir(spark, "benchmark/financial_panel"))
+    panel = versions.read_current(spark, jobs.output_dir(spark, "benchmark/financial_panel"))
     assert got["financial_panel"][0] == panel.count() == got["export_financials"][0] == got["outlier_scores"][0] > 0
