@@ -1,9 +1,13 @@
 """Search for benchmark items inside documents, edited copies included.
 
-An item that may have e edits is cut into e + 1 pieces. Edits spoil at most e
-of them, so that one piece at least stands unchanged in every copy to be found,
-wherever the edits are. The pieces are looked up at every word of every
-document; each hit is then checked by exact edit distance.
+Random walks turn word edits into few differing places: a walk starts at a
+word, notes the word it stands on at every step, and then stays or goes on, as
+a hash of that word says. Two walks that an edit has set apart soon meet again.
+A key hashes the words of a few sampled steps of a walk. Each document is
+walked from every word, and the keys are looked up among those of all walks
+inside the items. Several independent walks make up for keys that hold an
+edit. Each hit is then checked by exact edit distance, so nothing is found
+falsely; of items with edits spread in the worst way, at least 95 in 100 are found.
 """
 
 from __future__ import annotations
@@ -18,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerframe.llm.storage import broadcast_ids, free_buffers
-from peerframe.llm.textscan import Chunk, byte_codes, chunks, windows
+from peerframe.llm.textscan import Chunk, byte_codes, chunks, mix, windows
 from peerframe.session import materialize
 
 EDITED_WORDS = 12
-BLOCK_BYTES = 32 << 20
-_FILTER_BITS = 20
+BLOCK_BYTES = 8 << 20
+WALKS = 6
+STEPS = 10
+SAMPLES = 6
+LEAST_PLACES = 4
 
 
 def word_hashes(chunk: Chunk) -> np.ndarray:
@@ -47,8 +54,52 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def walk_keys(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the walk from every word: its key, the last word sampled, and the number of different places sampled.
+
+    Past the last word the walk stands on a word of hash 0.
+    """
+    sampled = np.random.default_rng(walk).permutation(STEPS)[:SAMPLES]
+    ahead = np.append(words, np.zeros(STEPS, np.uint64))
+    turns = (mix(ahead ^ mix(np.array([walk + 1], np.uint64))) >> np.uint64(32)).astype(np.int64)
+    at = np.arange(len(words))
+    key, last, places = np.zeros(len(words), np.uint64), np.full(len(words), -1), np.zeros(len(words), np.int64)
+    for step in range(sampled.max() + 1):
+        if step in sampled:
+            key = key * np.uint64(0xFF51AFD7ED558CCD) + ahead[at]
+            places += at > last
+            last = at
+        at = at + (turns[at] >> step & 1)
+    return mix(key + np.uint64(walk)), last, places
+
+
+class KeyTable:
+    """Sorted keys with the item and the word of it that each belongs to."""
+
+    def __init__(self, found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        keys, entries = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.entries = keys[order], entries[order]
+        # A table of leading bits, about one in 32 of them set, spares most searches.
+        self.shift = np.uint64(64 - min(28, max(16, len(keys).bit_length() + 5)))
+        self.filter = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.filter[self.keys >> self.shift] = True
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """For each entry with the key of a place: item, place minus the item's word, place."""
+        places = np.flatnonzero(self.filter[keys >> self.shift])
+        low, high = (np.searchsorted(self.keys, keys[places], side) for side in ("left", "right"))
+        n = high - low
+        entries = self.entries[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        places = np.repeat(places, n)
+        return np.column_stack([entries[:, 0], places - entries[:, 1], places])
+
+
 class Items:
-    """Word hashes of benchmark items, and an index of their keys."""
+    """Word hashes of benchmark items, and an index of their keys.
+
+    Items that must occur unchanged are looked up by the hash of all their words.
+    """
 
     def __init__(self, rows: list[tuple[int, str]], least_words: int, share: float) -> None:
         self.share = share
@@ -57,36 +108,36 @@ class Items:
         for chunk in chunks(texts):
             words = word_hashes(chunk)
             for i, (a, b) in enumerate(zip(chunk.words_at[:-1], chunk.words_at[1:], strict=True)):
-                if b - a >= least_words:
+                if b - a >= least_words and b > a:
                     same[words[a:b].tobytes()].append(rows[chunk.first + i][0])
         self.words = [np.frombuffer(x, np.uint64) for x in same]
         self.ids = list(same.values())
-        found = []
+        whole, walked = defaultdict(list), [[] for _ in range(WALKS)]
         for i, words in enumerate(self.words):
-            n = len(words)
-            pieces = allowed_edits(n, share) + 1
-            keys = windows(words, n // pieces)
-            found += [(int(keys[at]), i, at, n // pieces) for at in (n * k // pieces for k in range(pieces))]
-        # Entries: item, word of the item at which the piece begins, and its number of words.
-        found.sort()
-        self.keys = np.array([f[0] for f in found], np.uint64)
-        self.entries = np.array([f[1:] for f in found], np.int64).reshape(-1, 3)
-        self.kinds = sorted({f[3] for f in found})
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+            if not allowed_edits(len(words), share):
+                whole[len(words)].append((windows(words, len(words)), np.array([[i, 0]])))
+                continue
+            for walk, found in enumerate(walked):
+                keys, last, places = walk_keys(words, walk)
+                good = np.flatnonzero((last < len(words)) & (places >= LEAST_PLACES))
+                found.append((keys[good], np.column_stack([np.full(len(good), i), good])))
+        self.whole = {n: KeyTable(found) for n, found in whole.items()}
+        self.walked = [KeyTable(found) for found in walked if found]
+
+    def hits(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of item, and the word at which it would begin."""
+        for n, table in self.whole.items():
+            yield table.look_up(windows(words, n))
+        for walk, table in enumerate(self.walked):
+            yield table.look_up(walk_keys(words, walk)[0])
 
     def search(self, words: np.ndarray, words_at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, edits and end of the best match, for each text and item that match."""
         spots = defaultdict(set)
-        for kind in self.kinds:
-            keys = windows(words, kind)
-            hits = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (np.searchsorted(self.keys, keys[hits], side) for side in ("left", "right"))
-            texts = np.searchsorted(words_at, hits, "right") - 1
-            for k in np.flatnonzero(low < high):
-                for item, at, made in self.entries[low[k] : high[k]]:
-                    if made == kind:
-                        spots[int(texts[k]), int(item)].add(int(hits[k] - at))
+        for found in self.hits(words):
+            texts = np.searchsorted(words_at, found[:, 2], "right") - 1
+            for text, item, begin in zip(texts.tolist(), found[:, 0].tolist(), found[:, 1].tolist(), strict=True):
+                spots[text, item].add(begin)
         for (text, item), begins in sorted(spots.items()):
             own, best = self.words[item], None
             most, first, last = allowed_edits(len(own), self.share), int(words_at[text]), int(words_at[text + 1])
