@@ -54,15 +54,21 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def record_id(page_id: int | None, digest: str) -> str:
+    """Id of a page's record, which revisits of its payload can name without having seen it."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
 def page_records(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str) -> Iterator[bytes]:
-    """The records of one page. The part of its record id after # tells apart rows that repeat a page id."""
+    """The records of one page; only rows with the same page id and payload share a record id."""
     payload = (html or "").encode()
-    own = f"<urn:page:{'' if page_id is None else page_id}#{uuid.uuid4().hex}>"
+    digest = payload_digest(payload)
+    own = record_id(page_id, digest)
     uri = None if url is None else "".join(c if c > " " else "%%%02X" % ord(c) for c in url)
     headers = {"WARC-Type": "response", "WARC-Record-ID": own, "WARC-Date": date, "WARC-Target-URI": uri}
-    headers |= {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
+    headers |= {"WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
-        headers |= {"WARC-Type": "revisit", "WARC-Profile": _PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        headers |= {"WARC-Type": "revisit", "WARC-Profile": _PROFILE, "WARC-Refers-To": record_id(refers_to, digest)}
         yield record(headers, _HTTP + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
     block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -80,7 +86,11 @@ def page_records(page_id: int | None, url: str | None, html: str | None, refers_
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write every page to archives under `path`. A null html is an empty payload."""
+    """Write every page to archives under `path`.
+
+    A null html is an empty payload. Pages without an id are always responses,
+    as are all rows that repeat the largest page id of a payload.
+    """
     payload = F.sha1(F.coalesce("html", F.lit("")))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html").withColumn("payload", payload)
     keys = pages.select("page_id", "payload")
@@ -160,10 +170,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     error. A revisit has no payload of its own; its length and digest are
     those that its headers state.
     """
-    first = F.filter("parts", lambda p: p["number"] == 1)[0]
+    # Repeated rows have repeated pieces: one record comes back for each first piece.
+    firsts = F.filter("parts", lambda p: p["number"] == 1)
+    copies = F.greatest(F.size(firsts), F.lit(1))
+    whole = F.size("parts") == copies * F.element_at("parts", -1)["number"]
+    own = F.when(whole, F.filter("parts", lambda p, i: i % copies == 0)).otherwise(F.col("parts"))
+    first = F.col("first")
     parts = F.sort_array(F.collect_list(F.struct("number", "block", "uri", "type", "digest", "total")))
     joined = read_records(spark, path, True).groupBy("id").agg(parts.alias("parts"))
-    joined = joined.select(
+    joined = joined.select("id", "parts", F.explode_outer(firsts).alias("first")).select(
         "id",
         first["uri"].alias("uri"),
         first["type"].alias("type"),
@@ -171,7 +186,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         first["digest"].alias("digest"),
         F.element_at("parts", -1)["number"].alias("number"),
         F.element_at("parts", -1)["total"].alias("total"),
-        F.transform("parts", lambda p: p["block"]).alias("blocks"),
+        F.transform(own, lambda p: p["block"]).alias("blocks"),
     )
     single = read_records(spark, path, False).withColumn("blocks", F.array("block")).drop("block")
 
@@ -187,7 +202,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_of(record_id: str | None) -> int | None:
-    number = (record_id or "").removeprefix("<urn:page:").split("#")[0].rstrip(">")
+    number = (record_id or "").removeprefix("<urn:page:").split(":")[0]
     return int(number) if number else None
 
 

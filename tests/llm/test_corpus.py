@@ -170,18 +170,37 @@ def test_benchmark_items_are_found_when_edited(spark, docs):
 
 @pytest.mark.parametrize("n", [8, 12, 14, 15, 20, 27, 60])
 def test_items_are_found_wherever_they_are_edited(n):
+    """Recall by item length, with edits at every place and, for the worst case, spread evenly."""
     rng, most = np.random.default_rng(n), decontaminate.allowed_edits(n, 0.15)
-    item, texts = prose(n, n), []
-    for at in range(n):
-        edited = list(item)
-        for k, place in enumerate(sorted({at, *rng.integers(0, n, max(0, most - 1)).tolist()}, reverse=True) if most else ()):
-            edited[place : place + 1] = [["new"], [], [item[place], "new"]][(at + k) % 3]
-        texts.append(" ".join([*prose(at + 100, 20), *edited, *prose(at + 200, 20)]))
-    index = decontaminate.Items([(5, " ".join(item))], 8, 0.15)
+    items, texts = [prose(n + 1000 * k, n) for k in range(10)], []
+    for k, item in enumerate(items):
+        for at in range(n):
+            places = {at, *rng.integers(0, n, max(0, most - 1)).tolist()} if at % 2 else {n * i // (most + 1) for i in range(1, most + 1)}
+            edited = list(item)
+            for place in sorted(places if most else (), reverse=True):
+                edited[place : place + 1] = [["new"], [], [item[place], "new"]][rng.integers(3)]
+            texts.append(" ".join([*prose(at + 100, 20), *edited, *prose(at + 200, 20)]))
+    index = decontaminate.Items([(k, " ".join(item)) for k, item in enumerate(items)], 8, 0.15)
     found = {}
     for chunk in decontaminate.chunks(pa.array(texts)):
-        found |= {chunk.first + t: edits for t, _, edits, _ in index.search(decontaminate.word_hashes(chunk), chunk.words_at)}
-    assert len(found) == n and max(found.values()) <= most
+        for text, item, edits, _ in index.search(decontaminate.word_hashes(chunk), chunk.words_at):
+            assert item == (chunk.first + text) // n and edits <= most
+            found[chunk.first + text] = edits
+    assert len(found) >= (0.95 if most else 1) * len(texts)
+
+
+def test_search_equals_comparing_every_item_with_every_text():
+    items = [prose(i, 20) for i in range(8)]
+    texts = [[*prose(50, 9), *items[i][:7], *["x"] * gap, *items[i][7 + gap :], "end"] for i in range(8) for gap in range(6)]
+    index = decontaminate.Items([(i, " ".join(x)) for i, x in enumerate(items)], 1, 0.15)
+    for chunk in decontaminate.chunks(pa.array([None, "", *map(" ".join, texts)])):
+        words, at = decontaminate.word_hashes(chunk), chunk.words_at
+        want = set()
+        for t in range(len(chunk)):
+            for i, item in enumerate(index.words):
+                edits, end = decontaminate.edit_distance_within(item, words[at[t] : at[t + 1]])
+                want |= {(t, i, edits, end)} if edits <= 3 else set()
+        assert set(index.search(words, at)) == want and len(want) == 8 * 4
 
 
 def test_personal_data_base_patterns_and_field(spark):
@@ -326,11 +345,25 @@ def test_hidden_elements_end_where_they_should(hidden):
 def test_archives_round_trip(spark):
     big = "<p>ä</p>" * 30000
     rows = [(1, "http://a b", big), (2, None, big), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n"), (5, "u", "other")]
-    got = webarchive.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    rows += [(7, "u", big + "x"), (7, "v", big + "x"), (6, "u", big + "x"), (None, "u", "none"), (None, "u", "none")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = webarchive.archive_pages(pages).collect()
     digest = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
-    want = [(i, len((h or "").encode()), digest(h), {1: 2, 3: 4}.get(i)) for i, _, h in rows]
+    want = [(i, len((h or "").encode()), digest(h), {1: 2, 3: 4, 6: 7}.get(i)) for i, _, h in rows]
     key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted(map(key, want)) == sorted(key((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to)) for r in got)
+    assert all(r.record_type == ("response" if r.refers_to is None else "revisit") for r in got)
+    assert webarchive.archive_pages(pages.limit(0)).count() == 0
+
+
+def test_revisits_name_a_record_of_the_archive(spark, scratch_dir):
+    path = f"{scratch_dir}/archive"
+    pages = spark.createDataFrame([(i, None, "same" * (i % 2)) for i in range(9)], "page_id long, url string, html string")
+    webarchive.write_archive(pages, path)
+    headers = [h for f in webarchive.read_raw(spark, path).collect() for h, _ in webarchive.records(bytes(f.content))]
+    responses = {h["WARC-Record-ID"] for h in headers if h["WARC-Type"] == "response"}
+    assert len(responses) == 2 and len({h["WARC-Record-ID"] for h in headers}) == 9
+    assert {h["WARC-Refers-To"] for h in headers if h["WARC-Type"] == "revisit"} == responses
 
 
 def test_chat_rotates_every_speaker(spark):
