@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerframe.plans import betas as beta_plans
-from peerframe.plans import changes, daily, explore, history, peers, rankings, reports, risk, similar
+from peerframe.plans import changes, daily, explore, history, nearby, peers, rankings, reports, risk, similar
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import ratios as ratio_plans
 from peerframe.plans import statements as st
@@ -522,6 +522,16 @@ def label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stmt_src.label_suggestions(book(spark, data_dir).current_statements)
 
 
+def align_nearby_statements(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
+    """Statements side by side, with balance sheets and cash flows dated up to `max_days` off their income period."""
+    return nearby.align_nearby_statements(book(spark, data_dir).universe_statements, max_days)
+
+
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and dividend adjustments that later price pulls applied to older closes."""
+    return price_src.price_adjustments(book(spark, data_dir).prices)
+
+
 def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Rebuild the whole benchmark from one state of the feeds and count what was published.
 

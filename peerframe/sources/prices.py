@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerframe.operators.dimension import Universe
@@ -62,3 +62,57 @@ def price_quality_report(prices: DataFrame, universe: Universe) -> DataFrame:
         F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
         F.col("__member").isNotNull().alias("in_universe"),
     )
+
+
+def price_adjustments(prices: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Stretches of days whose closes a later pull changed by one factor, such as a split or dividend adjustment.
+
+    A close is compared with the one that it replaced: that of the same day's
+    pull before. In each pull, a stretch goes on while the ratio stays within
+    `tolerance` of the stretch's first. Stretches that begin at a ratio of 1
+    are left out. Closes that are not finite and positive are passed over.
+    """
+    pull = F.struct("pulled_at", "pull_id", "close")
+    days = prices.groupBy(*PRICE_KEY).agg(F.array_sort(F.collect_set(pull)).alias("pulls")).filter(F.size("pulls") > 1)
+
+    def usable(close: Column) -> Column:
+        return (close > 0) & (close < float("inf"))
+
+    def compared(new: Column, old: Column) -> Column:
+        ratio = F.when(usable(new["close"]) & usable(old["close"]), new["close"] / old["close"])
+        return F.struct(new["pulled_at"].alias("pulled_at"), new["pull_id"].alias("pull_id"), ratio.alias("ratio"))
+
+    later, earlier = F.slice("pulls", F.lit(2), F.size("pulls") - 1), F.slice("pulls", F.lit(1), F.size("pulls") - 1)
+    ratios = days.select(*PRICE_KEY, F.inline(F.zip_with(later, earlier, compared))).filter("ratio is not null")
+    # A pull that only repeats known closes has no stretch to find; its days are not sorted.
+    changed = F.max(F.abs(F.col("ratio") - 1)) > tolerance
+    day = F.struct("trade_date", "ratio", "pulled_at")
+    by_pull = ratios.groupBy("ticker", "pull_id").agg(changed.alias("changed"), F.collect_list(day).alias("days"))
+    by_pull = by_pull.filter("changed").select("ticker", "pull_id", F.array_sort("days").alias("days"))
+    runs = by_pull.select("ticker", "pull_id", F.inline(_constant_runs(F.col("days"), tolerance)))
+    return runs.filter(F.abs(F.col("factor") - 1) > tolerance).select(
+        "ticker", "pull_id", "first_date", "last_date", "days", "factor", "pulled_at"
+    )
+
+
+def _constant_runs(days: Column, tolerance: float) -> Column:
+    """Cut sorted days into runs whose ratio stays within `tolerance` of the run's first ratio."""
+    run_type = "struct<first_date:date,last_date:date,days:bigint,factor:double,pulled_at:timestamp>"
+
+    def run(first: Column, last: Column, n: Column, factor: Column, pulled_at: Column) -> Column:
+        return F.struct(
+            first.alias("first_date"), last.alias("last_date"), n.alias("days"), factor.alias("factor"), pulled_at.alias("pulled_at")
+        )
+
+    def step(state: Column, day: Column) -> Column:
+        now, date = state["run"], day["trade_date"]
+        same = F.abs(day["ratio"] - now["factor"]) <= tolerance * now["factor"]
+        longer = run(now["first_date"], date, now["days"] + 1, now["factor"], now["pulled_at"])
+        new = run(date, date, F.lit(1).cast("long"), day["ratio"], day["pulled_at"])
+        ended = F.when(now.isNull(), state["ended"]).otherwise(F.concat(state["ended"], F.array(now)))
+        return F.struct(
+            F.when(same, state["ended"]).otherwise(ended).alias("ended"), F.when(same, longer).otherwise(new).alias("run")
+        )
+
+    start = F.struct(F.array().cast(f"array<{run_type}>").alias("ended"), F.lit(None).cast(run_type).alias("run"))
+    return F.aggregate(days, start, step, lambda state: F.concat(state["ended"], F.array(state["run"])))
