@@ -51,7 +51,13 @@ DOUBT = 4.0
 SAME_CONTAINER = 1.5
 ADJACENT = 0.2
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A tag that another one interrupts outside quotes is text, so failed searches stay short. A declaration may run to the end.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|<(?![a-zA-Z/!?])|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<[!?][^>]*+(?:>|\Z)",
+    re.S,
+)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 _WORDS = re.compile(r"[a-z]+")
 # Names such as with-sidebar tell what stands beside the text.
@@ -109,6 +115,7 @@ def blocks(page: str) -> list[Block]:
     """Text blocks in page order. Elements that are never closed end with their parent."""
     found: list[Block] = []
     stack = [("", Container())]
+    places: defaultdict[str, list[int]] = defaultdict(list)
     # Where in the stack the outermost hidden element stands; 0 if none is open.
     links, at, current, hidden = 0, 0, None, 0
 
@@ -121,6 +128,17 @@ def blocks(page: str) -> list[Block]:
             current.parts.append(text)
             current.link_chars += len(text) if links else 0
 
+    def open_element(name: str, container: Container) -> None:
+        places[name].append(len(stack))
+        stack.append((name, container))
+
+    def innermost(name: str) -> int:
+        """Where in the stack the last open element of that name stands; 0 if there is none."""
+        known = places[name]
+        while known and (known[-1] >= len(stack) or stack[known[-1]][0] != name):
+            known.pop()
+        return known[-1] if known else 0
+
     while match := _TOKEN.search(page, at):
         add(page[at : match.start()])
         at = match.end()
@@ -132,19 +150,19 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         if hidden and not closing:
-            inner = [element for element, _ in stack[hidden:]]
-            if name in FLOW and inner[0] in ("svg", "select") and "foreignobject" not in inner:
+            outermost = stack[hidden][0]
+            if name in FLOW and outermost in ("svg", "select") and innermost("foreignobject") < hidden:
                 del stack[hidden:]
                 hidden = 0
-            elif name == inner[0] and name in ("select", "button"):
+            elif name == outermost and name in ("select", "button"):
                 continue
         if (hidden or name in HIDDEN) and not closing:
             if name not in VOID and not match[3].endswith("/"):
                 hidden = hidden or len(stack)
-                stack.append((name, stack[-1][1]))
+                open_element(name, stack[-1][1])
             continue
         if hidden and closing:
-            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            opened = innermost(name)
             if opened >= hidden:
                 del stack[opened:]
                 hidden = hidden if len(stack) > hidden else 0
@@ -160,14 +178,12 @@ def blocks(page: str) -> list[Block]:
             continue
         current, links = None, 0
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if opened := innermost(name):
+                del stack[opened:]
         elif name not in VOID:
             container = described(name, match[3], stack[-1][1])
             if name != "p":
-                stack.append((name, container))
+                open_element(name, container)
             elif container.doubts or container.content or container.told != stack[-1][1].told:
                 current = Block(stack[-1][1], container)
                 found.append(current)
@@ -195,10 +211,12 @@ def layout_names(pairs: list[tuple[Block, str]]) -> set[str]:
 
 def told_by(container: Container, layout: set[str], known: dict[int, float]) -> float:
     """What containers say about their text: TOLD for content, -TOLD for boilerplate, -DOUBT if a name hints at it."""
-    if container.told or container.parent is None:
-        return container.told
-    if id(container) not in known:
-        said = told_by(container.parent, layout, known)
+    above = []
+    while not container.told and container.parent is not None and id(container) not in known:
+        above.append(container)
+        container = container.parent
+    said = known.get(id(container), container.told)
+    for container in reversed(above):
         doubts = [set(_WORDS.findall(d)) for d in container.doubts if d not in layout]
         if said > 0:
             doubts = [d for d in doubts if d & (BOILERPLATE | READERS)]
@@ -209,7 +227,7 @@ def told_by(container: Container, layout: set[str], known: dict[int, float]) ->
         elif container.content and said > -TOLD:
             said = TOLD if said >= 0 else 0.0
         known[id(container)] = said
-    return known[id(container)]
+    return said
 
 
 def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match always begins with a run of digits; looking only there keeps long runs linear.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -274,12 +275,14 @@ class Field:
         return out
 
 
-_MARKED = re.compile(r"\S*(?:[0-9]|\(at\)|\[at\]|_at_)\S*")
+_MARKED = re.compile(r"(?<!\S)\S*(?:[0-9]|\(at\)|\[at\]|_at_)\S*")
 _WORD = re.compile(r"\S+")
 
 
 _SPACE = re.compile(r"\s")
 CONTEXT = 24
+# No address or number has more characters: an email address has at most 64, an @ and 255.
+LONGEST = 320
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -306,14 +309,18 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span without the punctuation around it; brackets that belong to a number stay."""
+    """The span without the punctuation around it; brackets that belong to a number stay. Empty if over LONGEST."""
     while start < end:
-        part = text[start:end]
-        if part[-1] in _OUTER and not part.endswith("::"):
+        if text[end - 1] in _OUTER and not text.endswith("::", start, end):
             end -= 1
-        elif part[0] in _OUTER and not part.startswith("::"):
+            continue
+        if text[start] in _OUTER and not text.startswith("::", start, end):
             start += 1
-        elif part[-1] == ")" and part.count("(") < part.count(")"):
+            continue
+        if end - start > LONGEST:
+            return start, start
+        part = text[start:end]
+        if part[-1] == ")" and part.count("(") < part.count(")"):
             end -= 1
         elif part[0] == "(" and all(part[:i].count("(") > part[:i].count(")") for i in range(1, len(part))):
             start += 1
