@@ -532,6 +532,12 @@ def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_src.price_adjustments(book(spark, data_dir).prices)
 
 
+def implied_price_ranges(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Implied share prices, and how far each hangs on which companies happen to be peers."""
+    b = book(spark, data_dir)
+    return peers.implied_price_ranges(b.wide, b.universe, year)
+
+
 def benchmark_refresh(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Rebuild the whole benchmark from one state of the feeds and count what was published.
 

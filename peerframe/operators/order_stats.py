@@ -36,7 +36,7 @@ def exact_sum(x: Column) -> Column:
     return F.sum(x.try_cast(_SUM_TYPE))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` treating null keys as equal (a null peer group is a group)."""
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
@@ -84,7 +84,7 @@ def _positions(values: DataFrame, keys: Sequence[str], value: str, member: str)
         *keys, value, (F.col("__offset") + local + F.lit(1)).alias("__global")
     )
     starts = numbered.groupBy(*keys).agg(F.min("__global").alias("__start"), F.count(F.lit(1)).alias("n"))
-    return _join_null_safe(numbered, _small_table(starts, "group_starts"), keys, "inner").select(
+    return join_null_safe(numbered, _small_table(starts, "group_starts"), keys, "inner").select(
         *keys, value, (F.col("__global") - F.col("__start") + F.lit(1)).alias("pos"), "n"
     )
 
@@ -103,7 +103,7 @@ def ranked(values: DataFrame, keys: Sequence[str], value: str, member: str) -> D
     ties = places.groupBy(*keys, value).agg(
         F.first("n").alias("n"), F.min("pos").alias("first"), F.max("pos").alias("last")
     )
-    return _join_null_safe(present, ties, [*keys, value], "inner")
+    return join_null_safe(present, ties, [*keys, value], "inner")
 
 
 def order_statistics(
@@ -143,11 +143,11 @@ def order_statistics(
         (F.col("pos") >= 1) & (F.col("pos") <= F.col("n"))
     ).drop("n")
     picked = (
-        _join_null_safe(_positions(present, keys, value, member), asks, keys + ["pos"], "left_semi")
+        join_null_safe(_positions(present, keys, value, member), asks, keys + ["pos"], "left_semi")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("pos", value))).alias("at"))
     )
-    return _join_null_safe(stats, picked, keys, "left")
+    return join_null_safe(stats, picked, keys, "left")
 
 
 def middle_positions(n: Column) -> Column:
@@ -185,6 +185,12 @@ def _loo_positions(n: Column) -> Column:
     return F.array(*ks)
 
 
+def kth_of_others(at: Column, own: Column, k: Column) -> Column:
+    """The k-th smallest value of a group without the member's `own` value, from the group's position map."""
+    k = k.cast("int")
+    return F.when(own.isNull() | (own > F.element_at(at, k)), F.element_at(at, k)).otherwise(F.element_at(at, k + 1))
+
+
 def leave_one_out(
     members: DataFrame, group: Sequence[str], member: str, value: str
 ) -> DataFrame:
@@ -206,13 +212,9 @@ def leave_one_out(
     x = F.col(value)
     n_all = F.coalesce(F.col("n"), F.lit(0))
     m = F.when(x.isNull(), n_all).otherwise(n_all - 1)
-    at = F.col("at")
 
     def kth(k: Column) -> Column:
-        k = k.cast("int")
-        vk = F.element_at(at, k)
-        shifted = F.element_at(at, k + 1)
-        return F.when(x.isNull() | (x > vk), vk).otherwise(shifted)
+        return kth_of_others(F.col("at"), x, k)
 
     median = F.when(
         m > 0,

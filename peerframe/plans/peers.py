@@ -9,12 +9,13 @@ not with the square of a group's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerframe.functions.numeric import round_half_even
 from peerframe.operators.dimension import Universe
 from peerframe.operators.order_stats import group_summary, leave_one_out
+from peerframe.operators.resampling import median_ranges
 from peerframe.plans.panel import year_filter
 from peerframe.schemas import RATIO_NAMES, SCALE
 
@@ -125,29 +126,37 @@ def peer_multiples(
     )
 
 
-def _implied(loo: DataFrame, wide: DataFrame) -> DataFrame:
-    """Implied price and upside per (Ticker, Year, multiple) from the peer median multiple."""
-    c = F.col
-    s = F.lit(SCALE)
-    rows = wide.select("Ticker", "Year", "EBITDA", "Revenue", "NetIncome", "NetDebt", "Shares", "Close")
-    m = c("median")
+def implied_price(multiple: Column) -> Column:
+    """Share price at a value of the row's `multiple`, from EBITDA, Revenue, NetIncome, NetDebt and Shares."""
+    c, s = F.col, F.lit(SCALE)
 
-    def ev_based(measure: str):
-        return F.try_divide(c(measure) * s * m - c("NetDebt") * s, c("Shares"))
+    def ev_based(measure: str) -> Column:
+        return F.try_divide(c(measure) * s * multiple - c("NetDebt") * s, c("Shares"))
 
-    implied = (
+    return (
         F.when(c("multiple") == "EV_EBITDA", ev_based("EBITDA"))
         .when(c("multiple") == "EV_Revenue", ev_based("Revenue"))
-        .otherwise(F.try_divide(c("NetIncome") * s * m, c("Shares")))
+        .otherwise(F.try_divide(c("NetIncome") * s * multiple, c("Shares")))
     )
-    label = F.element_at(F.create_map(*[F.lit(x) for kv in MULTIPLES.items() for x in kv]), c("multiple"))
+
+
+def _priced(stats: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add what `implied_price` needs, the close, and the multiple's display name as Multiple."""
+    label = F.element_at(F.create_map(*[F.lit(x) for kv in MULTIPLES.items() for x in kv]), F.col("multiple"))
+    rows = wide.select("Ticker", "Year", "EBITDA", "Revenue", "NetIncome", "NetDebt", "Shares", "Close")
+    return stats.withColumn("__label", label).join(rows, ["Ticker", "Year"])
+
+
+def _implied(loo: DataFrame, wide: DataFrame) -> DataFrame:
+    """Implied price and upside per (Ticker, Year, multiple) from the peer median multiple."""
+    c = F.col
     return (
-        loo.join(rows, ["Ticker", "Year"])
-        .withColumn("Implied_Price", implied)
+        _priced(loo, wide)
+        .withColumn("Implied_Price", implied_price(c("median")))
         .select(
             "Ticker",
             "Year",
-            label.alias("Multiple"),
+            c("__label").alias("Multiple"),
             c("median").alias("Peer_Median"),
             c("mean").alias("Peer_Mean"),
             "Implied_Price",
@@ -157,6 +166,23 @@ def _implied(loo: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
+def implied_price_ranges(wide: DataFrame, universe: Universe, year: int | None = None) -> DataFrame:
+    """Implied prices of one year with the range in which nine of ten other draws of the same peers would put them."""
+    snap = wide.filter(year_filter(wide, year))
+    spread = median_ranges(_multiple_members(snap, universe), ["peer_group", "Year", "multiple"], "Ticker", "value")
+    ends = F.array(implied_price(F.col("low")), implied_price(F.col("high")))
+    # A company with losses is worth less at a higher multiple.
+    return _priced(spread, snap).select(
+        "Ticker",
+        F.col("__label").alias("Multiple"),
+        "n",
+        implied_price(F.col("median")).alias("Implied_Price"),
+        F.array_min(ends).alias("Price_Low"),
+        F.array_max(ends).alias("Price_High"),
+        F.col("Close").alias("Current_Price"),
+    )
+
+
 def implied_valuation_history(wide: DataFrame, universe: Universe) -> DataFrame:
     """Implied prices at peer median multiples for every company and every year."""
     members = _multiple_members(wide, universe)
