@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerframe.plans import betas as beta_plans
-from peerframe.plans import changes, daily, explore, history, nearby, peers, rankings, reports, risk, similar
+from peerframe.plans import changes, daily, explore, history, nearby, peers, rankings, reports, risk, similar, suspects
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import ratios as ratio_plans
 from peerframe.plans import statements as st
@@ -527,6 +527,11 @@ def align_nearby_statements(spark: SparkSession, data_dir: str, max_days: int =
     return nearby.align_nearby_statements(book(spark, data_dir).universe_statements, max_days)
 
 
+def suspect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures most likely wrong in periods whose statements contradict themselves."""
+    return suspects.suspect_figures(book(spark, data_dir).universe_statements)
+
+
 def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits and dividend adjustments that later price pulls applied to older closes."""
     return price_src.price_adjustments(book(spark, data_dir).prices)

@@ -16,7 +16,7 @@ JOBS = sorted(
 
 
 def test_job_count():
-    assert len(JOBS) == 90
+    assert len(JOBS) == 91
 
 
 @pytest.mark.parametrize("name", JOBS)
