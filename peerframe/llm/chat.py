@@ -17,10 +17,15 @@ def rotate(turns: DataFrame, fixed: tuple[str, ...] = ("system",)) -> DataFrame:
     The rows of a perspective in the order of turn, speaker and text make the
     dialogue, so a dialogue of any length is never held in one task.
 
+    White space and markup signs in a name become "_", and the name's checksum
+    is added, so that "a b" and "a_b" stay two speakers.
+
     Turns without a role are by a speaker named "unknown"; a null text is
     empty; repeated turns stay. A null conv_id is a conversation of its own.
     """
-    name = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[<>|\s]+", "_")
+    role = F.coalesce("role", F.lit("unknown"))
+    plain = F.regexp_replace(role, r"[<>|\s]+", "_")
+    name = F.when(plain == role, role).otherwise(F.concat(plain, F.lit("-"), F.lower(F.hex(F.crc32(role.cast("binary"))))))
     turns = turns.select("conv_id", "turn", name.alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     speakers = turns.where(~F.col("speaker").isin(*fixed)).select(
         F.col("conv_id").alias("__conv"), F.col("speaker").alias("perspective")

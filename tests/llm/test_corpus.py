@@ -342,6 +342,14 @@ def test_hidden_elements_end_where_they_should(hidden):
     assert maintext.main_text(inside) == "Before after."
 
 
+def test_chat_keeps_similar_names_apart(spark):
+    # Made-up turns of two speakers whose names differ only in a space.
+    turns = spark.createDataFrame([(1, 0, "a b", "x"), (1, 1, "a_b", "y")], "conv_id long, turn long, role string, text string")
+    got = chat.rotate(turns).collect()
+    assert len(got) == 4 and len({r.perspective for r in got}) == 2 and not any(" " in r.speaker for r in got)
+    assert chat.rotate(turns.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark):
     big = "<p>ä</p>" * 30000
     rows = [(1, "http://a b", big), (2, None, big), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n"), (5, "u", "other")]
