@@ -22,12 +22,17 @@ from peerframe.llm.tokenizing import piece_tokenizer
 # Outside the vocabulary, so that no text can spell it.
 END_OF_DOCUMENT = 0xFFFF
 BLOCK_IDS = 1 << 20
+# Each row written holds the documents of about a megabyte of text, or one longer document.
+FILE_ROWS = 16
 
 
-def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> None:
+def write_flat(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, file_rows: int = FILE_ROWS
+) -> None:
     """Write the texts' ids as flat files of two-byte little-endian numbers, a null text as an empty document.
 
     The end id must lie outside the vocabulary, so that it only ends documents.
+    A file ends after the documents of about `file_rows` megabytes of text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,13 +41,13 @@ def write_flat(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = EN
             raise ValueError(f"the vocabulary has id {end_id}, which is to end documents")
         for batch in batches:
             for _, ids, at in tokenizer.encode(batch.column(0)):
-                data = pa.py_buffer(ids.astype("<u2").tobytes())
-                offsets = pa.py_buffer((2 * at).astype(np.int32).tobytes())
-                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, data])], ["ids"])
+                # The last document's end is written after the row.
+                ids = np.insert(ids, at[1:-1], end_id)
+                yield pa.record_batch([pa.array([ids.astype("<u2").tobytes()], pa.binary())], ["ids"])
         tokenizer.forget()
         free_buffers()
 
-    write_raw(docs.select("text").mapInArrow(run, "ids binary"), path, end_id.to_bytes(2, "little"))
+    write_raw(docs.select("text").mapInArrow(run, "ids binary"), path, end_id.to_bytes(2, "little"), file_rows)
 
 
 def count_tokens(spark: SparkSession, path: str, end_id: int = END_OF_DOCUMENT, block_ids: int = BLOCK_IDS) -> DataFrame:

@@ -22,15 +22,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return posixpath.join(checkpoint_root(spark), "peerframe-files", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_raw(blobs: DataFrame, path: str, end: bytes) -> None:
+def write_raw(blobs: DataFrame, path: str, end: bytes, file_rows: int = 0) -> None:
     """Write the rows of the one binary column as plain files, each followed by the bytes `end`.
 
-    One file per partition, rows in their order. Spark's text writer copies a
-    string's bytes as they are, which serves any bytes on any file system.
+    Rows keep their order. A partition is one file, or with `file_rows` goes on
+    in a new file after so many rows: files are read back whole, so their size
+    has to be bounded however large the partitions are. Spark's text writer
+    copies a string's bytes as they are, which serves any bytes on any file system.
     """
     blobs.select(F.col(blobs.columns[0]).cast("string").alias("value")).write.option(
         "encoding", "ISO-8859-1"
-    ).option("lineSep", end.decode("latin-1")).text(path)
+    ).option("lineSep", end.decode("latin-1")).option("maxRecordsPerFile", file_rows).text(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

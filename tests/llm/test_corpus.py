@@ -113,6 +113,16 @@ def test_separator_scan_crosses_blocks(spark, docs, scratch_dir):
     assert len(whole) == docs.count() and whole[0].n_tokens == 0
 
 
+def test_large_partitions_are_written_as_many_files(spark, scratch_dir):
+    texts = [(i, " ".join(prose(i % 7, 60000))) for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    separators.write_flat(docs, f"{scratch_dir}/one", tokenizer_file(), file_rows=0)
+    separators.write_flat(docs, f"{scratch_dir}/many", tokenizer_file(), file_rows=2)
+    one, many = (separators.count_tokens(spark, f"{scratch_dir}/{x}").collect() for x in ("one", "many"))
+    assert sorted(r.n_tokens for r in one) == sorted(r.n_tokens for r in many) and len(many) == 12
+    assert len({r.file for r in one}) == 1 and len({r.file for r in many}) > 1
+
+
 def test_mix_reaches_targets(docs, none, rows):
     got = mixture.mix_sizes(docs, (3, 1, 2), 1.5).collect()
     assert {r.doc_id: r["size"] for r in got} == {i: len(WORDS.findall(t or "")) for i, t, *_ in rows}
