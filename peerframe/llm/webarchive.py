@@ -16,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerframe.llm.storage import broadcast_ids, new_folder, read_raw, write_raw
+from peerframe.llm.storage import broadcast_ids, free_buffers, new_folder, read_raw, write_raw
 
 SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 14
 BATCH_BYTES = 4 << 20
+# Each row written holds the records of about BATCH_BYTES.
+FILE_ROWS = 4
+# Revisits that are broadcast; each takes some hundred bytes on every machine.
+BROADCAST_REVISITS = 200_000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -85,8 +89,10 @@ def page_records(page_id: int | None, url: str | None, html: str | None, refers_
         yield record(more, block[i : i + SEGMENT_BYTES])
 
 
-def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write every page to archives under `path`.
+def write_archive(
+    pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", batch_bytes: int = BATCH_BYTES
+) -> None:
+    """Write every page to archives under `path`, each of about FILE_ROWS * `batch_bytes`.
 
     A null html is an empty payload. Pages without an id are always responses,
     as are all rows that repeat the largest page id of a payload.
@@ -98,19 +104,27 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     revisits = keys.join(largest.drop("n"), "payload").where("page_id < refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def out() -> pa.RecordBatch:
+            # The last line feed is written after the row.
+            return pa.record_batch([pa.array([b"".join(held)[:-1]], pa.binary())], ["records"])
+
         for batch in batches:
-            held, size = [], 0
             for row in zip(*batch.columns, strict=True):
                 for data in page_records(*(x.as_py() for x in row), date):
-                    held.append(data[:-1])
+                    held.append(data)
                     size += len(data)
-                if size >= BATCH_BYTES:
-                    yield pa.record_batch([pa.array(held, pa.binary())], ["record"])
-                    held, size = [], 0
-            yield pa.record_batch([pa.array(held, pa.binary())], ["record"])
+                    if size >= batch_bytes:
+                        yield out()
+                        held, size = [], 0
+        if held:
+            yield out()
+        free_buffers()
 
-    joined = pages.join(broadcast_ids(revisits), ["page_id", "payload"], "left").select("page_id", "url", "html", "refers_to")
-    write_raw(joined.mapInArrow(run, "record binary"), path, b"\n")
+    marked = pages.join(broadcast_ids(revisits, BROADCAST_REVISITS), ["page_id", "payload"], "left")
+    marked = marked.select("page_id", "url", "html", "refers_to")
+    write_raw(marked.mapInArrow(run, "records binary"), path, b"\n", FILE_ROWS)
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -158,6 +172,7 @@ def read_records(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
                         yield out(held)
                         held, size = [], 0
                 yield out(held)
+        free_buffers()
 
     return read_raw(spark, path).select("content").mapInArrow(run, _RECORD)
 
@@ -191,11 +206,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     single = read_records(spark, path, False).withColumn("blocks", F.array("block")).drop("block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+
+        def out(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+
         for batch in batches:
-            rows = [decode(*(x.as_py() for x in row)) for row in zip(*batch.columns, strict=True)]
-            types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+            held, size = [], 0
+            for row in zip(*batch.columns, strict=True):
+                held.append(decode(*(x.as_py() for x in row)))
+                size += len(held[-1][-1] or b"")
+                if size >= BATCH_BYTES:
+                    yield out(held)
+                    held, size = [], 0
+            yield out(held)
+        free_buffers()
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     return single.unionByName(joined).mapInArrow(run, schema)

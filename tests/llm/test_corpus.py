@@ -123,6 +123,16 @@ def test_large_partitions_are_written_as_many_files(spark, scratch_dir):
     assert len({r.file for r in one}) == 1 and len({r.file for r in many}) > 1
 
 
+def test_large_partitions_are_written_as_many_archives(spark, scratch_dir):
+    texts = [(i, " ".join(prose(i % 7, 60000))) for i in range(12)]
+    pages = spark.createDataFrame(texts, "page_id long, html string").coalesce(1).selectExpr("page_id", "'u' AS url", "concat(html, page_id) AS html")
+    webarchive.write_archive(pages, f"{scratch_dir}/archive", batch_bytes=1 << 17)
+    sizes = [r.length for r in webarchive.read_raw(spark, f"{scratch_dir}/archive").collect()]
+    assert len(sizes) > 1 and max(sizes) < webarchive.FILE_ROWS * (1 << 18)
+    found = {r.page_id: bytes(r.payload).decode() for r in webarchive.read_archive(spark, f"{scratch_dir}/archive").collect()}
+    assert found == {i: f"{text}{i}" for i, text in texts}
+
+
 def test_mix_reaches_targets(docs, none, rows):
     got = mixture.mix_sizes(docs, (3, 1, 2), 1.5).collect()
     assert {r.doc_id: r["size"] for r in got} == {i: len(WORDS.findall(t or "")) for i, t, *_ in rows}
