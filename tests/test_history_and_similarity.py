@@ -96,6 +96,15 @@ def test_rolling_betas_equal_single_fits(spark):
         assert found[day].beta == (want.beta if want.beta is None else pytest.approx(want.beta, rel=1e-9))
 
 
+def test_rolling_betas_move_prices_once(spark, capsys):
+    prices = prices_df(spark, [("AA", dt.date(2020, 1, d), 5.0, 1, 1) for d in range(1, 5)])
+    names = universe(spark, [("AA", "A", None, "x")])
+    betas.rolling_betas(prices, names).explain()
+    plan = capsys.readouterr().out
+    # One shuffle for the index and one for the companies.
+    assert plan.count("Exchange hashpartitioning(") <= 2
+
+
 def test_label_suggestions(spark):
     end = dt.date(2023, 12, 31)
     rows = [
