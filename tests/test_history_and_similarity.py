@@ -38,6 +38,15 @@ def test_nearest_match_brute_force_with_ties(spark, monkeypatch, block):
     assert {r.name: r.neighbours for r in nearest(table, "name", 5).collect()} == want
 
 
+def test_comparisons_are_dealt_to_many_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest_module, "BLOCK_POINTS", 20)
+    rnd = random.Random(5)
+    table = spark.createDataFrame([(i, [rnd.random() for _ in range(3)]) for i in range(200)], "name long, profile array<double>")
+    nearest(table, "name", 3).explain()
+    # However small the table is: 11 parts make 121 pairs.
+    assert "RoundRobinPartitioning(16)" in capsys.readouterr().out
+
+
 def test_fewer_points_than_neighbours(spark):
     table = spark.createDataFrame([("a", [0.0]), ("b", [2.0]), ("c", [1.0])], "name string, profile array<double>")
     assert {r.name: r.neighbours for r in nearest(table, "name", 9).collect()} == {"a": ["c", "b"], "b": ["c", "a"], "c": ["a", "b"]}
