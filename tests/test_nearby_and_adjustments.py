@@ -56,11 +56,11 @@ def test_no_tolerance_equals_exact_dates(spark, data_root, folder):
 
 def test_adjustments_match_a_plain_scan(spark):
     rng, rows = random.Random(8), []
-    for ticker in "ABCD":
+    for ticker in "ABCDE":
         for d in range(40):
             for pull in rng.sample(range(1, 6), rng.randint(1, 5)):
                 factor = rng.choice([1, 1.00008]) * (0.5 if pull > 2 and d < 25 else 1) * (0.98 if pull > 3 and 5 < d < 18 else 1)
-                close = rng.choice([None, 0.0, float("nan"), float("inf")]) if rng.random() < 0.05 else 100 * factor
+                close = rng.choice([None, 0.0, float("nan"), float("inf")]) if rng.random() < 0.05 else 100.0 * factor
                 rows += [(ticker, DAY0 + dt.timedelta(d), close, 9 - pull if pull < 3 else pull + 9, pull)] * rng.choice([1, 1, 2])
     want, known = set(), {}
     for ticker, day, close, at, pull in sorted(set(rows), key=lambda r: (r[3], r[4], r[0], r[1])):
