@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, islice
 from struct import pack
 
@@ -45,6 +47,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, for code that makes very many objects and no cycles."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class MergeTransducer:
     """Ids of single pieces of text, equal to merging the pair of lowest rank again and again.
 
@@ -114,18 +128,19 @@ class MergeTransducer:
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Follow all guesses by one byte and emit what they agree on."""
         alive, ended, read = [], [], byte.to_bytes()
+        beginnings, ranks = self.beginnings, self.ranks
         for ids, last, opened in self.guesses[state >> 8]:
             opened += read
-            if opened in self.beginnings:
+            if opened in beginnings:
                 guess = ids, last, opened
                 alive.append(guess)
-                if opened in self.ranks:
+                if opened in ranks:
                     ended.append(guess)
         # The bytes so far have one encoding, so of all guesses exactly one can end a token here.
         while len(ended) > 1 and ended[0][1] and not self._fit(ended[0][1], ended[0][2]):
             del ended[0]
         ids, _, token = ended[0]
-        alive.append(((*ids, self.ranks[token]), token, b""))
+        alive.append(((*ids, ranks[token]), token, b""))
         agreed: tuple[int, ...] = ()
         while (head := alive[0][0][:1]) and all(ids[:1] == head for ids, _, _ in alive):
             agreed += head
@@ -161,10 +176,11 @@ class TextEncoder:
             self.known.clear()
             self.room = self.most_bytes
         # Pieces that begin alike pass through the same states, which are then still in the processor's cache.
-        for piece in sorted(pieces - self.known.keys()):
-            ids = self.transducer.encode(piece.encode())
-            self.known[piece] = pack(f"<{len(ids)}i", *ids)
-            self.room -= 200 + len(piece) + 4 * len(ids)
+        with no_cycle_search():
+            for piece in sorted(pieces - self.known.keys()):
+                ids = self.transducer.encode(piece.encode())
+                self.known[piece] = pack(f"<{len(ids)}i", *ids)
+                self.room -= 200 + len(piece) + 4 * len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
