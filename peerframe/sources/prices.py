price_quality_report: price rows are shuffled once, not twice

Symptom: The report moved more than three times its input through shuffles.
Evidence: Over 7,651,988 price rows, 139 MB were shuffled to find repeated rows and another 179 MB to combine the rows of each day.
Fix: Rows are shuffled by ticker and day and sorted there. Repeated rows then follow each other, so one pass finds them together with the day's figures. The sort spills if a day is large, where the set of closes had to fit in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 371 s, shuffle 4.39 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 3658 -> 1442 s, shuffle 28.44 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 271 MB; with hot keys, at 1 GB of input CPU 593 -> 322 s, shuffle 4.39 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerframe.operators.dimension import Universe
@@ -34,19 +34,29 @@ def current_prices(prices: DataFrame) -> DataFrame:
 
 
 def price_quality_report(prices: DataFrame, universe: Universe) -> DataFrame:
-    """Per ticker: span, current days, null closes, days with conflicting closes, repeated rows."""
-    distinct_rows = prices.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_day = distinct_rows.groupBy(*PRICE_KEY).agg(
+    """Per ticker: span, current days, null closes, days with conflicting closes, repeated rows.
+
+    Rows are shuffled once, by ticker and day. Sorted within a day, a repeated
+    row follows its copy, so repeats and the day's figures come from one pass.
+    A NaN close differs from every other close of its day, another NaN included.
+    """
+    details = [c for c in prices.columns if c not in PRICE_KEY]
+    within_day = Window.partitionBy(*PRICE_KEY).orderBy(*details)
+    repeat = F.row_number().over(within_day) > 1
+    for c in details:
+        repeat = repeat & F.col(c).eqNullSafe(F.lag(c).over(within_day))
+    nan_closes = F.count(F.when(~F.col("repeat") & F.isnan("close"), 1))
+    per_day = prices.withColumn("repeat", repeat).groupBy(*PRICE_KEY).agg(
         F.max(F.struct("pulled_at", "pull_id", "close")).alias("w"),
-        F.size(F.collect_set("close")).alias("closes"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
+        ((F.min("close") < F.max("close")) | (nan_closes >= 2)).alias("conflicting"),
+        F.count(F.when(F.col("repeat"), 1)).alias("repeats"),
     )
     per_ticker = per_day.groupBy("ticker").agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("days"),
         F.count(F.when(F.col("w.close").isNull(), 1)).alias("null_closes"),
-        F.count(F.when(F.col("closes") >= 2, 1)).alias("conflicting_days"),
+        F.count(F.when(F.col("conflicting"), 1)).alias("conflicting_days"),
         F.sum("repeats").alias("repeated_rows"),
     )
     members = universe.frame.select(F.col("Ticker").alias("__member"))

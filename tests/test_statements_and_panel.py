@@ -6,6 +6,7 @@ from helpers import full_year, prices_df, statements_df, universe
 from peerframe.operators.asof import fiscal_year_closes
 from peerframe.plans import panel as panel_plans
 from peerframe.plans import statements as st
+from peerframe.sources.prices import price_quality_report
 from peerframe.sources.statements import current_statements, quarantine_rows
 
 D = dt.date
@@ -148,3 +149,33 @@ def test_panel_market_values(spark):
     row = panel_plans.financial_panel(measures, closes).first()
     assert row.MarketCap == 12340000.0 and row.NetDebt == 50.0 and row.EV == 62340000.0
     assert panel_plans.financial_panel(measures, closes.filter(F.lit(False))).first().EV is None
+
+
+def test_price_quality_of_odd_days(spark):
+    """Prices made up for this test: copies, missing closes, NaN and signed zeros."""
+    nan = float("nan")
+    days = {
+        1: [(5.0, 0, 1), (5.0, 0, 1), (5.0, 0, 1), (5.0, 1, 2)],  # two repeats, no conflict
+        2: [(5.0, 0, 1), (6.0, 1, 2), (6.0, 1, 2)],  # conflict, one repeat
+        3: [(5.0, 0, 1), (None, 1, 2), (None, 1, 2)],  # the current close is null, one repeat
+        4: [(None, 1, 2), (7.0, 1, 2)],  # a null close is lowest within a pull
+        5: [(nan, 0, 1), (nan, 0, 1)],  # one repeat
+        6: [(nan, 0, 1), (nan, 1, 2)],  # conflict
+        7: [(nan, 0, 1), (3.0, 0, 1)],  # conflict
+        8: [(0.0, 0, 1), (-0.0, 0, 1)],  # one repeat
+    }
+    rows = [(t, D(2024, 1, d), *pull) for t in ("A", None) for d, pulls in days.items() for pull in pulls]
+    report = price_quality_report(prices_df(spark, [*rows, ("B", D(2024, 1, 1), None, 0, 1)]), universe(spark, [("A", "Alpha", "12-31", "G")]))
+    assert {tuple(r) for r in report.collect()} == {
+        ("A", D(2024, 1, 1), D(2024, 1, 8), 8, 1, 3, 6, True),
+        (None, D(2024, 1, 1), D(2024, 1, 8), 8, 1, 3, 6, False),
+        ("B", D(2024, 1, 1), D(2024, 1, 1), 1, 1, 0, 0, False),
+    }
+
+
+def test_price_quality_shuffles_prices_once(spark, capsys):
+    prices = prices_df(spark, [("A", D(2024, 1, 1), 5.0, 0, 1)])
+    capsys.readouterr()
+    price_quality_report(prices, universe(spark, [("A", "Alpha", "12-31", "G")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(ticker") == 2  # the rows, then one row for each ticker and task
