@@ -112,6 +112,33 @@ def test_dedupe_and_limit(spark):
     assert sorted(r.period_end.year for r in st.limit_periods(cur, keep="newest").collect()) == [2020, 2021, 2022, 2023, 2024]
 
 
+def test_dedupe_of_odd_figures(spark):
+    """Figures made up for this test: missing, zero with a sign, written differently, of an unnamed company."""
+    figures = {
+        2018: [("EBITDA", None)],
+        2019: [("EBITDA", None), ("Net Income", None)],  # as empty as 2018
+        2020: [("EBITDA", "0"), ("Net Income", "10")],
+        2021: [("Net Income", "1e1"), ("EBITDA", "-0.0"), ("Tax Provision", None)],  # equals 2020
+        2022: [("EBITDA", "10"), ("Net Income", "0")],
+    }
+    rows = [(t, "income", D(y, 12, 31), li, v, 0, 1) for t in ("A", None) for y, items in figures.items() for li, v in items]
+    rows += [("A", "cashflow", D(2022, 12, 31), "EBITDA", "10", 0, 1), ("A", "cashflow", D(2022, 12, 31), "EBITDA", "10", 0, 1)]
+    kept = st.dedupe_statement_periods(current_statements(statements_df(spark, rows)))
+    years = [(2018, 0), (2020, 2), (2022, 2)]
+    expected = {(t, "income", D(y, 12, 31), n) for t in ("A", None) for y, n in years} | {("A", "cashflow", D(2022, 12, 31), 1)}
+    found = [tuple(r) for r in kept.collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_dedupe_shuffles_current_figures_once(spark, capsys):
+    cur = current_statements(statements_df(spark, full_year("A", D(2022, 12, 31), BASE)))
+    capsys.readouterr()
+    cur.explain()
+    before = capsys.readouterr().out.count("Exchange hashpartitioning")
+    st.dedupe_statement_periods(cur).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == before + 1
+
+
 def _closes(spark, fye, span_years, price_rows):
     u = universe(spark, [("A", "Alpha", fye, "G")])
     span = spark.createDataFrame([("A", span_years[0], span_years[1])], "Ticker string, first_year int, last_year int")
